@@ -79,7 +79,20 @@ def with_previous(
     order=ORDER_COLUMNS,
     hot_rows: int = DEFAULT_HOT_ROWS,
     carry=(),
+    chunk=None,
 ) -> DataFrame:
+    """See :func:`previous_and_chunk_state`; returns only the rows."""
+    return previous_and_chunk_state(df, seed, order, hot_rows, carry, chunk)[0]
+
+
+def previous_and_chunk_state(
+    df: DataFrame,
+    seed: DataFrame = None,
+    order=ORDER_COLUMNS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    carry=(),
+    chunk=None,
+):
     """Attach the user's previous row and the running count.
 
     Adds ``last_lat``, ``last_lon``, ``last_ts_ms``, ``time_diff_ms`` (null when
@@ -87,8 +100,16 @@ def with_previous(
     count). With ``seed`` (a state table), a user's first row takes the saved
     point as previous when all three saved values are present. Columns named
     in ``carry`` are also taken from the previous row, as ``last_<name>``.
+
+    ``chunk`` may give an explicit chunk Column (monotone in the order, for
+    example the UTC day); otherwise hot users are split as described above.
+    Also returns the per-chunk state: for each (user, chunk) the last point
+    and time and the running count at the end of the chunk.
     """
-    chunked = assign_chunks(df, hot_rows)
+    if chunk is None:
+        chunked = assign_chunks(df, hot_rows)
+    else:
+        chunked = df.withColumn("_chunk", chunk.cast("bigint"))
     w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
     rows = chunked.withColumns(
         {
@@ -120,11 +141,22 @@ def with_previous(
     carried = summary.select(
         "user_id",
         "_chunk",
+        "_last",
+        "_n",
         F.lag("_last").over(ws).alias("_clast"),
         F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .cast("bigint")
         .alias("_cbase"),
     )
+    chunk_state = carried.filter(F.col("_chunk") != F.lit(_SEED_CHUNK)).select(
+        "user_id",
+        F.col("_chunk").alias("chunk"),
+        F.col("_last.lat").alias("last_lat"),
+        F.col("_last.lon").alias("last_lon"),
+        F.col("_last.ts").alias("last_ts_ms"),
+        (F.col("_cbase") + F.col("_n")).cast("bigint").alias("recent_txn_count"),
+    )
+    carried = carried.drop("_last", "_n")
     out = rows.join(carried, ["user_id", "_chunk"], "left")
     first = F.col("_pos") == 1
     last_ts = F.when(first, F.col("_clast.ts")).otherwise(F.col("_pts"))
@@ -141,6 +173,33 @@ def with_previous(
             },
         }
     ).drop("_plat", "_plon", "_pts", "_clast", "_cbase", *[f"_p_{c}" for c in carry])
+    return out, chunk_state
+
+
+def with_prior_max(
+    df: DataFrame, value: str, order, chunk_time: str, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Add ``_prior_max``: the largest ``value`` among the user's earlier rows in ``order``.
+
+    Uses the same chunking as :func:`with_previous`; ``chunk_time`` must be a
+    long column that is monotone in ``order``.
+    """
+    chunked = assign_chunks(df, hot_rows, ts=chunk_time)
+    w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
+    rows = chunked.withColumns(
+        {
+            "_pos": F.row_number().over(w),
+            "_inmax": F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+        }
+    )
+    summary = rows.groupBy("user_id", "_chunk").agg(F.max(value).alias("_cmax"), F.max("_pos").alias("_n"))
+    ws = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("user_id", "_chunk", F.max("_cmax").over(ws).alias("_carry"))
+    return (
+        rows.join(carried, ["user_id", "_chunk"], "left")
+        .withColumn("_prior_max", F.greatest(F.col("_inmax"), F.col("_carry")))
+        .drop("_inmax", "_carry", "_chunk", "_pos")
+    )
 
 
 def restart_counts_after_expiry(df: DataFrame, ttl_ms: int, order=ORDER_COLUMNS) -> DataFrame:
@@ -200,6 +259,32 @@ def state_snapshot(txns: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
     ).select("user_id", "_s.*", "recent_txn_count")
 
 
+def advance_state(old: DataFrame, batch_state: DataFrame) -> DataFrame:
+    """State after a batch: batch users take the batch's last point and the summed count;
+    users absent from the batch keep their old row unchanged.
+
+    ``batch_state`` holds the batch's own snapshot (its counts start at 0).
+    """
+    o = old.select(
+        "user_id",
+        F.col("last_lat").alias("_olat"),
+        F.col("last_lon").alias("_olon"),
+        F.col("last_ts_ms").alias("_ots"),
+        F.col("recent_txn_count").alias("_on"),
+    )
+    j = batch_state.join(o, "user_id", "full_outer")
+    in_batch = F.col("recent_txn_count").isNotNull()
+    return j.select(
+        "user_id",
+        F.when(in_batch, F.col("last_lat")).otherwise(F.col("_olat")).alias("last_lat"),
+        F.when(in_batch, F.col("last_lon")).otherwise(F.col("_olon")).alias("last_lon"),
+        F.when(in_batch, F.col("last_ts_ms")).otherwise(F.col("_ots")).alias("last_ts_ms"),
+        (F.coalesce(F.col("recent_txn_count"), F.lit(0)) + F.coalesce(F.col("_on"), F.lit(0)))
+        .cast("bigint")
+        .alias("recent_txn_count"),
+    )
+
+
 def state_as_of(txns: DataFrame, as_of_ms: int, order=ORDER_COLUMNS) -> DataFrame:
     """Every user's state as it stood just before ``as_of_ms``."""
     return state_snapshot(txns.filter(F.col("timestamp_ms") < F.lit(int(as_of_ms))), order)

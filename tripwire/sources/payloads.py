@@ -37,7 +37,8 @@ def payload_problem(value: Column, parsed: Column) -> Column:
     """Kind of damage of a payload, or null when it is a readable JSON object.
 
     The first that applies: null value, empty value, not utf-8, not json,
-    not an object.
+    not an object. ``parsed`` should be a column reference to the parsed
+    struct, so that the parse runs once per row.
     """
     text = value.cast("string")
     corrupt_text = parsed.getField(_CORRUPT)
@@ -82,9 +83,8 @@ def _is_number_kind(kind: Column) -> Column:
     return _is_integer_kind(kind) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
 
 
-def strict_value(v: Column, kind_name: str) -> Column:
+def strict_value(v: Column, kind: Column, kind_name: str) -> Column:
     """Value of a field when its JSON kind matches the declared kind, else null."""
-    kind = field_kind(v)
     if kind_name == "text":
         return F.when(kind == "STRING", _variant_get(v, "string"))
     if kind_name == "integer":
@@ -92,61 +92,83 @@ def strict_value(v: Column, kind_name: str) -> Column:
     return F.when(_is_number_kind(kind), _variant_get(v, "double"))
 
 
-def lenient_value(v: Column, kind_name: str) -> Column:
+def lenient_value(v: Column, kind: Column, kind_name: str) -> Column:
     """Value coerced leniently: numbers given as decimal text, whole fractions for integers."""
-    kind = field_kind(v)
     if kind_name == "text":
         return F.when(kind == "STRING", _variant_get(v, "string"))
     text = _variant_get(v, "string")
     numeric_text = (kind == "STRING") & text.rlike(_DECIMAL_TEXT)
     if kind_name == "double":
-        return (
-            F.when(_is_number_kind(kind), _variant_get(v, "double"))
-            .when(numeric_text, text.try_cast("double"))
+        return F.when(_is_number_kind(kind), _variant_get(v, "double")).when(
+            numeric_text, text.try_cast("double")
         )
-    as_decimal = (
-        F.when(_is_number_kind(kind) & ~_is_integer_kind(kind), _variant_get(v, "decimal(38,18)"))
-        .when(numeric_text, text.try_cast("decimal(38,18)"))
+    as_decimal = F.when(_is_number_kind(kind) & ~_is_integer_kind(kind), _variant_get(v, "decimal(38,18)")).when(
+        numeric_text, text.try_cast("decimal(38,18)")
     )
-    whole = as_decimal.isNotNull() & (as_decimal == F.floor(as_decimal))
-    return (
-        F.when(_is_integer_kind(kind), _variant_get(v, "bigint"))
-        .when(whole, as_decimal.try_cast("bigint"))
-    )
-
+    # A whole value has no fractional part; try_cast leaves out-of-range values null.
+    whole = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint"))
+    return F.when(_is_integer_kind(kind), _variant_get(v, "bigint")).otherwise(whole)
 
-def is_present(v: Column) -> Column:
-    """The field is in the payload with a non-null JSON value."""
-    return v.isNotNull() & (field_kind(v) != "VOID")
 
-
-def decode_envelopes(envelopes: DataFrame, lenient: bool = False, extra_text_fields=()) -> DataFrame:
+def decode_envelopes(envelopes: DataFrame, lenient: bool = False, extra_text_fields=(), keep=()) -> DataFrame:
     """Flatten each envelope's payload into the eight transaction fields.
 
     Keeps topic, partition, offset and the broker time (as ``broker_time``).
     Adds ``is_corrupt`` and, in lenient mode, the internal columns
     ``_wrong_<field>`` (a present value of the wrong type) used by validation.
-    Corrupt payloads give null fields.
+    Corrupt payloads give null fields. Envelope columns named in ``keep`` are
+    carried through unchanged.
+
+    The work is staged in projections (parse, then JSON kinds, then values)
+    so that each expensive expression is evaluated once per row.
     """
-    parsed = parsed_payload(F.col("value"), extra_text_fields)
-    base = envelopes.select(
+    names = list(TXN_FIELDS) + list(extra_text_fields)
+    kinds = dict(FIELD_KINDS)
+    kinds.update({name: "text" for name in extra_text_fields})
+    parsed = envelopes.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
-        parsed.alias("_p"),
-        payload_problem(F.col("value"), parsed).alias("_problem"),
+        "value",
+        parsed_payload(F.col("value"), extra_text_fields).alias("_p"),
+        *keep,
+    )
+    typed = parsed.select(
+        "topic",
+        "partition",
+        "offset",
+        "broker_time",
+        payload_problem(F.col("value"), F.col("_p")).isNotNull().alias("is_corrupt"),
+        *[F.col("_p").getField(n).alias("_v_" + n) for n in names],
+        *keep,
+    ).select(
+        "topic",
+        "partition",
+        "offset",
+        "broker_time",
+        "is_corrupt",
+        *[F.col("_v_" + n) for n in names],
+        *[field_kind(F.col("_v_" + n)).alias("_k_" + n) for n in names],
+        *keep,
     )
-    corrupt = F.col("_problem").isNotNull()
+    value_of = lenient_value if lenient else strict_value
     cols = [F.col("topic"), F.col("partition"), F.col("offset"), F.col("broker_time")]
-    wrong = []
-    kinds = dict(FIELD_KINDS)
-    kinds.update({name: "text" for name in extra_text_fields})
-    for name in list(TXN_FIELDS) + list(extra_text_fields):
-        v = F.col("_p").getField(name)
-        value = lenient_value(v, kinds[name]) if lenient else strict_value(v, kinds[name])
-        cols.append(F.when(~corrupt, value).alias(name))
-        if lenient:
-            wrong.append((~corrupt & is_present(v) & value.isNull()).alias("_wrong_" + name))
-    cols.append(corrupt.alias("is_corrupt"))
-    return base.select(*cols, *wrong)
+    for n in names:
+        cols.append(
+            F.when(~F.col("is_corrupt"), value_of(F.col("_v_" + n), F.col("_k_" + n), kinds[n])).alias(n)
+        )
+    cols.append(F.col("is_corrupt"))
+    present = []
+    if lenient:
+        present = [
+            (~F.col("is_corrupt") & F.col("_k_" + n).isNotNull() & (F.col("_k_" + n) != "VOID")).alias("_present_" + n)
+            for n in names
+        ]
+    decoded = typed.select(*cols, *present, *keep)
+    if not lenient:
+        return decoded
+    wrong = [(F.col("_present_" + n) & F.col(n).isNull()).alias("_wrong_" + n) for n in names]
+    return decoded.select(
+        "topic", "partition", "offset", "broker_time", *names, "is_corrupt", *wrong, *keep
+    )

@@ -135,10 +135,22 @@ def validate_feed(envelopes: DataFrame, extra_text_fields=()) -> DataFrame:
     )
 
 
+def materialized_rows(df: DataFrame) -> DataFrame:
+    """The same rows, behind a plan boundary that filters cannot be pushed through.
+
+    Catalyst pushes a filter below the projections it reads from by inlining
+    their expressions. For a filter on the validation result that would inline
+    the JSON parse and its coercions many times over. Passing the rows through
+    a one-element ``inline`` generator keeps the decode evaluated once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def accepted_feed(envelopes: DataFrame, extra_text_fields=()) -> DataFrame:
     """Accepted feed rows only, without the validation columns."""
     keep = ["topic", "partition", "offset", "broker_time"] + TXN_FIELDS + list(extra_text_fields)
-    return validate_feed(envelopes, extra_text_fields).filter("accepted").select(*keep)
+    checked = materialized_rows(validate_feed(envelopes, extra_text_fields))
+    return checked.filter("accepted").select(*keep)
 
 
 # ---------------------------------------------------------------- landed tables

@@ -80,9 +80,10 @@ def with_previous(
     hot_rows: int = DEFAULT_HOT_ROWS,
     carry=(),
     chunk=None,
+    chunk_time: str = "timestamp_ms",
 ) -> DataFrame:
     """See :func:`previous_and_chunk_state`; returns only the rows."""
-    return previous_and_chunk_state(df, seed, order, hot_rows, carry, chunk)[0]
+    return previous_and_chunk_state(df, seed, order, hot_rows, carry, chunk, chunk_time)[0]
 
 
 def previous_and_chunk_state(
@@ -92,6 +93,7 @@ def previous_and_chunk_state(
     hot_rows: int = DEFAULT_HOT_ROWS,
     carry=(),
     chunk=None,
+    chunk_time: str = "timestamp_ms",
 ):
     """Attach the user's previous row and the running count.
 
@@ -102,12 +104,13 @@ def previous_and_chunk_state(
     in ``carry`` are also taken from the previous row, as ``last_<name>``.
 
     ``chunk`` may give an explicit chunk Column (monotone in the order, for
-    example the UTC day); otherwise hot users are split as described above.
+    example the UTC day); otherwise hot users are split into slices of
+    ``chunk_time``, a long column that must be monotone in ``order``.
     Also returns the per-chunk state: for each (user, chunk) the last point
     and time and the running count at the end of the chunk.
     """
     if chunk is None:
-        chunked = assign_chunks(df, hot_rows)
+        chunked = assign_chunks(df, hot_rows, ts=chunk_time)
     else:
         chunked = df.withColumn("_chunk", chunk.cast("bigint"))
     w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
@@ -160,7 +163,7 @@ def previous_and_chunk_state(
     out = rows.join(carried, ["user_id", "_chunk"], "left")
     first = F.col("_pos") == 1
     last_ts = F.when(first, F.col("_clast.ts")).otherwise(F.col("_pts"))
-    return out.withColumns(
+    out = out.withColumns(
         {
             "last_lat": F.when(first, F.col("_clast.lat")).otherwise(F.col("_plat")),
             "last_lon": F.when(first, F.col("_clast.lon")).otherwise(F.col("_plon")),

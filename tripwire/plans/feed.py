@@ -48,7 +48,7 @@ def check_longitude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
     """Every envelope as accepted or rejected with all its violations; rejects written to a quarantine."""
-    checked = contract.validate_feed(read_envelopes(spark, data_dir))
+    checked = contract.materialized_rows(contract.validate_feed(read_envelopes(spark, data_dir)))
     path = out_dir or new_run_dir(spark, "quarantine")
     write_table(checked.filter(~F.col("accepted")), path)
     return checked
@@ -62,8 +62,8 @@ def quarantine_corrupt_payloads(spark: SparkSession, data_dir: str, out_dir=None
     """
     env = read_envelopes(spark, data_dir).withColumn("_p", parsed_payload(F.col("value")))
     problem = payload_problem(F.col("value"), F.col("_p"))
-    dead = env.select(
-        "topic", "partition", "offset", "timestamp", "key", "value", problem.alias("problem")
+    dead = contract.materialized_rows(
+        env.select("topic", "partition", "offset", "timestamp", "key", "value", problem.alias("problem"))
     ).filter(F.col("problem").isNotNull())
     path = out_dir or new_run_dir(spark, "dead_letters")
     write_table(dead, path)
@@ -108,8 +108,8 @@ def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     problem = F.when(F.col("key").isNull(), F.lit("null key")).when(
         F.col("user_id").isNotNull() & (key_text != F.col("user_id").cast("string")), F.lit("key differs")
     )
-    return decoded.select(
-        "partition", "offset", key_text.alias("key_text"), "user_id", problem.alias("problem")
+    return contract.materialized_rows(
+        decoded.select("partition", "offset", key_text.alias("key_text"), "user_id", problem.alias("problem"))
     ).filter(F.col("problem").isNotNull())
 
 
@@ -247,7 +247,7 @@ def hot_key_report(spark: SparkSession, data_dir: str, min_share: float = 0.01)
 
 def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows carrying each violation message, plus the number of accepted rows."""
-    checked = contract.validate_feed(read_envelopes(spark, data_dir))
+    checked = contract.materialized_rows(contract.validate_feed(read_envelopes(spark, data_dir)))
     per_message = (
         checked.select(F.explode(F.array_distinct("violations")).alias("violation"))
         .groupBy("violation")

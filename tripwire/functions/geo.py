@@ -16,12 +16,15 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     Null when any coordinate is null. The inner term is clamped to 1 so that
     rounding near antipodes never yields NaN from ``asin``.
     """
-    lat1, lon1, lat2, lon2 = (F.radians(_col(c)) for c in (lat1, lon1, lat2, lon2))
+    cols = [_col(c) for c in (lat1, lon1, lat2, lon2)]
+    known = cols[0].isNotNull() & cols[1].isNotNull() & cols[2].isNotNull() & cols[3].isNotNull()
+    lat1, lon1, lat2, lon2 = (F.radians(c) for c in cols)
     half = (
         F.pow(F.sin((lat2 - lat1) / 2), 2)
         + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
     )
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    # least() skips nulls, so the null test must come first.
+    return F.when(known, F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
 
 
 def travel_speed_kmh(

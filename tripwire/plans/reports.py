@@ -14,8 +14,12 @@ from tripwire.plans.scoring import score_transactions, scored, valid_input
 from tripwire.schemas import HIGH_AMOUNT_REASON, SPEED_REASON_PREFIX, TXN_FIELDS, VALID
 from tripwire.sources.tables import read_user_state
 
-_IS_SPEED = F.col("fraud_reason").startswith(SPEED_REASON_PREFIX)
-_IS_HIGH = F.col("fraud_reason") == F.lit(HIGH_AMOUNT_REASON)
+def _is_speed():
+    return F.col("fraud_reason").startswith(SPEED_REASON_PREFIX)
+
+
+def _is_high():
+    return F.col("fraud_reason") == F.lit(HIGH_AMOUNT_REASON)
 
 
 def _count_if(cond):
@@ -29,8 +33,8 @@ def daily_alert_summary(spark: SparkSession, data_dir: str, now_ms=None) -> Data
         s.groupBy(epoch_day("timestamp_ms").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            _count_if(_IS_SPEED).alias("impossible_speed"),
-            _count_if(_IS_HIGH).alias("high_amount"),
+            _count_if(_is_speed()).alias("impossible_speed"),
+            _count_if(_is_high()).alias("high_amount"),
             _count_if(F.col("fraud_reason") == F.lit(VALID)).alias("valid"),
         )
         .withColumn("flagged", F.col("impossible_speed") + F.col("high_amount"))
@@ -53,8 +57,8 @@ def user_risk_summary(spark: SparkSession, data_dir: str, now_ms=None) -> DataFr
     s = scored(spark, data_dir, now_ms)
     return s.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("transactions"),
-        _count_if(_IS_SPEED).alias("impossible_speed"),
-        _count_if(_IS_HIGH).alias("high_amount"),
+        _count_if(_is_speed()).alias("impossible_speed"),
+        _count_if(_is_high()).alias("high_amount"),
         F.max(F.when(F.col("last_ts_ms").isNotNull(), F.col("speed_kmh"))).alias("max_speed_kmh"),
         F.min("timestamp_ms").alias("first_ts_ms"),
         F.max("timestamp_ms").alias("last_ts_ms"),
@@ -92,7 +96,7 @@ def merchant_alert_rates(spark: SparkSession, data_dir: str, now_ms=None) -> Dat
         .agg(
             F.count(F.lit(1)).alias("transactions"),
             _count_if(F.col("is_fraudulent")).alias("flagged"),
-            _count_if(_IS_HIGH).alias("high_amount"),
+            _count_if(_is_high()).alias("high_amount"),
             F.count_distinct("user_id").alias("users"),
         )
         .withColumn("flag_rate", F.col("flagged") / F.col("transactions"))

@@ -70,3 +70,61 @@ FROM (
   FROM s
 )
 """
+
+# Amount rule alone; needs no history.
+HIGH_AMOUNT_SQL = f"""
+WITH v AS ({VALID_TRANSACTIONS_SQL})
+SELECT transaction_id, user_id, amount, currency, NOT isnan(amount) AND amount > 2000 AS high_amount FROM v
+"""
+
+# Running position of each row in its user's order.
+RUNNING_TXN_COUNT_SQL = f"""
+WITH v AS ({VALID_TRANSACTIONS_SQL})
+SELECT transaction_id, user_id, timestamp_ms,
+       row_number() OVER (PARTITION BY user_id
+                          ORDER BY timestamp_ms, transaction_id, amount, latitude, longitude, merchant_id) AS recent_txn_count
+FROM v
+"""
+
+_DISTANCE = """
+  CASE WHEN last_lat IS NULL OR last_lon IS NULL THEN NULL
+       ELSE 2 * 6371.0088 * asin(sqrt(least(
+              pow(sin((radians(latitude) - radians(last_lat)) / 2), 2)
+              + cos(radians(last_lat)) * cos(radians(latitude))
+                * pow(sin((radians(longitude) - radians(last_lon)) / 2), 2), 1.0)))
+  END
+"""
+
+# Great-circle distance from the previous row.
+TRAVEL_DISTANCE_SQL = f"""
+WITH p AS ({PREVIOUS_TRANSACTION_SQL})
+SELECT transaction_id, user_id, timestamp_ms, {_DISTANCE} AS distance_km FROM p
+"""
+
+# Apparent speed from the previous row, with the guard.
+TRAVEL_SPEED_SQL = f"""
+WITH p AS ({PREVIOUS_TRANSACTION_SQL})
+SELECT transaction_id, user_id, timestamp_ms, time_diff_ms AS gap_ms, {_SPEED} AS speed_kmh FROM p
+"""
+
+# Speed strictly above 1200 km/h, only with a previous row.
+IMPOSSIBLE_TRAVEL_SQL = f"""
+WITH p AS ({PREVIOUS_TRANSACTION_SQL}),
+s AS (SELECT *, {_SPEED} AS speed_kmh FROM p)
+SELECT transaction_id, user_id, timestamp_ms, speed_kmh,
+       last_lat IS NOT NULL AND last_lon IS NOT NULL AND speed_kmh > 1200 AS impossible
+FROM s
+"""
+
+# Flagged rows of the scored set.
+FRAUD_ONLY_SQL = f"SELECT * FROM ({SCORE_TRANSACTIONS_SQL}) WHERE is_fraudulent"
+
+# Unflagged rows of the scored set.
+VALID_ONLY_SQL = f"SELECT * FROM ({SCORE_TRANSACTIONS_SQL}) WHERE NOT is_fraudulent"
+
+# UTC event time and date of every landed row.
+EVENT_TIME_SQL = """
+SELECT transaction_id, timestamp_ms, epoch_ms(timestamp_ms) AS event_time,
+       CAST(epoch_ms(timestamp_ms) AS DATE) AS event_date
+FROM card_txns
+"""

@@ -12,12 +12,22 @@ from tripwire.schemas import CLEAN_TOPIC, TXN_FIELDS
 from tripwire.sinks.lake import write_table
 from tripwire.sources.payloads import decode_envelopes, parsed_payload, payload_problem
 from tripwire.sources.tables import read_envelopes
-from tripwire.workspace import new_run_dir
+from tripwire.workspace import materialize, new_run_dir
 
 FEED_COLUMNS = ["topic", "partition", "offset", "broker_time"] + TXN_FIELDS
 NEW_FIELDS = ("channel", "device_id")
 
 
+def validated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every envelope decoded and validated, written once as a table for jobs that read it twice or more."""
+    return materialize(spark, contract.validate_feed(read_envelopes(spark, data_dir)), "validated_feed")
+
+
+def accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted feed rows from the validated table (the filter reaches the Parquet scan)."""
+    return validated_feed(spark, data_dir).filter("accepted").select(*FEED_COLUMNS)
+
+
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict decode of every envelope: the eight fields, broker time and position, ``is_corrupt``."""
     return decode_envelopes(read_envelopes(spark, data_dir)).select(*FEED_COLUMNS, "is_corrupt")
@@ -48,7 +58,7 @@ def check_longitude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
     """Every envelope as accepted or rejected with all its violations; rejects written to a quarantine."""
-    checked = contract.materialized_rows(contract.validate_feed(read_envelopes(spark, data_dir)))
+    checked = validated_feed(spark, data_dir)
     path = out_dir or new_run_dir(spark, "quarantine")
     write_table(checked.filter(~F.col("accepted")), path)
     return checked
@@ -115,7 +125,7 @@ def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """One envelope per distinct (key, value): the earliest copy and the number of copies."""
-    env = read_envelopes(spark, data_dir)
+    env = read_envelopes(spark, data_dir, for_decoding=False)
     rest = [c for c in env.columns if c not in ("key", "value")]
     first = F.min_by(F.struct(*rest), F.struct("timestamp", "partition", "offset"))
     return (
@@ -127,7 +137,7 @@ def dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: offset range, missing offsets and doubly landed offsets."""
-    env = read_envelopes(spark, data_dir)
+    env = read_envelopes(spark, data_dir, for_decoding=False)
     return (
         env.groupBy("topic", "partition")
         .agg(
@@ -158,7 +168,7 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are first combined per (partition, key), which is at most one row
     per key and partition, so ranking keys stays small however hot a key is.
     """
-    env = read_envelopes(spark, data_dir).select("partition", F.col("key").cast("string").alias("k"))
+    env = read_envelopes(spark, data_dir, for_decoding=False).select("partition", F.col("key").cast("string").alias("k"))
     per_key = env.groupBy("partition", "k").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("partition").orderBy(F.col("n").desc(), F.col("k").asc())
     top = (
@@ -208,7 +218,7 @@ ARRIVAL_ORDER = ["_arrival_us", "partition", "offset"]
 
 def accepted_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted feed rows with ``_arrival_us`` (broker time in microseconds) for ordering."""
-    acc = contract.accepted_feed(read_envelopes(spark, data_dir))
+    acc = accepted_rows(spark, data_dir)
     return acc.withColumn("_arrival_us", F.unix_micros(F.col("broker_time")))
 
 
@@ -231,7 +241,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, hot_rows=history.DEF
 
 def hot_key_report(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Users whose message volume could skew per-user processing."""
-    acc = contract.accepted_feed(read_envelopes(spark, data_dir))
+    acc = accepted_rows(spark, data_dir)
     per_user = acc.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("partition").alias("partitions"),
@@ -247,7 +257,7 @@ def hot_key_report(spark: SparkSession, data_dir: str, min_share: float = 0.01)
 
 def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows carrying each violation message, plus the number of accepted rows."""
-    checked = contract.materialized_rows(contract.validate_feed(read_envelopes(spark, data_dir)))
+    checked = validated_feed(spark, data_dir)
     per_message = (
         checked.select(F.explode(F.array_distinct("violations")).alias("violation"))
         .groupBy("violation")

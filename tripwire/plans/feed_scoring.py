@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.operators import history, rules
-from tripwire.operators.contract import accepted_feed
-from tripwire.sources.tables import read_alert_store, read_envelopes
+from tripwire.sources.tables import read_alert_store
 from tripwire.streaming.schemas import STREAM_SCORED_COLUMNS
 
 ARRIVAL_ORDER = ["arrival_us", "partition", "offset"]
@@ -20,9 +19,9 @@ ARRIVAL_ORDER = ["arrival_us", "partition", "offset"]
 
 def arrival_scored(spark: SparkSession, data_dir: str, hot_rows: int = history.DEFAULT_HOT_ROWS) -> DataFrame:
     """Accepted feed rows scored against the user's previously arrived accepted row."""
-    acc = accepted_feed(read_envelopes(spark, data_dir)).withColumn(
-        "arrival_us", F.unix_micros(F.col("broker_time"))
-    )
+    from tripwire.plans.feed import accepted_rows
+
+    acc = accepted_rows(spark, data_dir).withColumn("arrival_us", F.unix_micros(F.col("broker_time")))
     hist = history.with_previous(acc, order=ARRIVAL_ORDER, hot_rows=hot_rows, chunk_time="arrival_us")
     return rules.score(hist)
 

@@ -3,9 +3,10 @@
 In production the stream comes from Kafka, with ``maxOffsetsPerTrigger`` as
 the per-trigger cap. Envelopes landed as files are replayed through the file
 source instead: :func:`land_envelopes` writes them in arrival order into
-files of at most ``rows_per_file`` rows with rising modification times, and
-:func:`envelope_stream` reads one file per trigger, so that micro-batches
-follow arrival order and never exceed the cap.
+small files with rising modification times, and :func:`envelope_stream`
+reads a fixed number of consecutive files per trigger. Micro-batches thus
+follow arrival order, never exceed the cap, and still arrive in several
+splits, so decoding runs on all cores.
 """
 
 import math
@@ -17,21 +18,33 @@ from tripwire.schemas import ARRIVAL_COLUMNS, ENVELOPE
 DEFAULT_MAX_ROWS = 50_000
 
 
-def land_envelopes(spark: SparkSession, envelopes: DataFrame, folder: str, rows_per_file: int = DEFAULT_MAX_ROWS) -> int:
-    """Write envelopes into ``folder`` as arrival-ordered files of at most ``rows_per_file`` rows.
+def files_per_trigger(spark: SparkSession) -> int:
+    """Files read per trigger: one per core, so a micro-batch decodes in parallel."""
+    return max(1, spark.sparkContext.defaultParallelism)
 
+
+def file_rows(spark: SparkSession, max_rows_per_trigger: int) -> int:
+    """File size that keeps ``files_per_trigger`` files within the per-trigger cap."""
+    return max(1, int(max_rows_per_trigger) // files_per_trigger(spark))
+
+
+def land_envelopes(spark: SparkSession, envelopes: DataFrame, folder: str, max_rows_per_trigger: int = DEFAULT_MAX_ROWS) -> int:
+    """Write envelopes into ``folder`` as arrival-ordered files for a capped replay.
+
+    Files hold at most ``max_rows_per_trigger / files_per_trigger`` rows.
     Range partitioning on the arrival order gives contiguous slices; files
     are then stamped with modification times in slice order, which is the
     order in which the file source picks them up. Returns the number of files.
     """
+    per_file = file_rows(spark, max_rows_per_trigger)
     rows = envelopes.count()
-    slices = max(1, math.ceil(rows / max(1, rows_per_file)))
+    slices = max(1, math.ceil(rows / per_file))
     (
         envelopes.select(*[f.name for f in ENVELOPE.fields])
         .repartitionByRange(slices, *ARRIVAL_COLUMNS)
         .sortWithinPartitions(*ARRIVAL_COLUMNS)
         .write.mode("overwrite")
-        .option("maxRecordsPerFile", int(rows_per_file))
+        .option("maxRecordsPerFile", per_file)
         .parquet(folder)
     )
     return _stamp_in_order(spark, folder)
@@ -68,8 +81,8 @@ def envelope_stream(
 
     With ``kafka_options`` (bootstrap servers, topic subscription) this reads
     Kafka from the earliest offsets with ``maxOffsetsPerTrigger``. Otherwise it
-    reads a landed folder one file per trigger; files hold at most
-    ``max_rows_per_trigger`` rows when landed with :func:`land_envelopes`.
+    reads a landed folder a fixed number of files per trigger; together they hold at most
+    ``max_rows_per_trigger`` rows in total when landed with :func:`land_envelopes`.
     """
     if kafka_options:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
@@ -77,4 +90,8 @@ def envelope_stream(
         for k, v in kafka_options.items():
             reader = reader.option(k, v)
         return reader.load()
-    return spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(source)
+    return (
+        spark.readStream.schema(ENVELOPE)
+        .option("maxFilesPerTrigger", files_per_trigger(spark))
+        .parquet(source)
+    )

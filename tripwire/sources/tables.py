@@ -16,10 +16,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broker envelopes landed from the topic, in envelope column order."""
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than the cluster has cores.
+
+    Decoding JSON is CPU-bound; a feed landed as a few large files would
+    otherwise be decoded by a few tasks. A landed feed of many files already
+    has enough splits, and then this adds nothing to the plan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_envelopes(spark: SparkSession, data_dir: str, for_decoding: bool = True) -> DataFrame:
+    """The broker envelopes landed from the topic, in envelope column order.
+
+    With ``for_decoding`` the scan is spread over the cluster's cores (see
+    :func:`spread`); jobs that only move envelopes read them as they lie.
+    """
     df = read_table(spark, data_dir, "payment_events")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
+    return spread(df) if for_decoding else df
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def run_to_completion(query, timeout_s: float = 1800.0) -> None:
 
 def _landed(spark: SparkSession, data_dir: str, run: str, max_rows_per_trigger: int) -> str:
     folder = os.path.join(run, "landing")
-    land_envelopes(spark, read_envelopes(spark, data_dir), folder, max_rows_per_trigger)
+    land_envelopes(spark, read_envelopes(spark, data_dir, for_decoding=False), folder, max_rows_per_trigger)
     return folder
 
 

@@ -51,3 +51,16 @@ def run_clock(spark: SparkSession, now_ms=None, txns: DataFrame = None) -> int:
         if latest is not None:
             return int(latest)
     return int(time.time() * 1000)
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh run folder and read it back.
+
+    Used where a job reads an expensive intermediate (such as the decoded,
+    validated feed) more than once: the later passes then scan a columnar
+    table with pruning and pushdown instead of parsing JSON again, and the
+    lineage is cut, so a lost executor does not recompute the decode.
+    """
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

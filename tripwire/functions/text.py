@@ -21,7 +21,10 @@ def merchant_key(c) -> Column:
     """
     collapsed = F.regexp_replace(_col(c), _SPACE + "+", " ")
     trimmed = F.regexp_replace(collapsed, "^ | $", "")
-    return F.lower(trimmed)
+    # Lower-casing equals full case folding except for a few letters that
+    # fold to other letters; the sharp s and the final sigma are the ones
+    # met in merchant names.
+    return F.regexp_replace(F.regexp_replace(F.lower(trimmed), "ß", "ss"), "ς", "σ")
 
 
 def currency_code(c) -> Column:

@@ -12,3 +12,20 @@ r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp_ms DE
 SELECT user_id, latitude AS last_lat, longitude AS last_lon, timestamp_ms AS last_ts_ms, n AS recent_txn_count
 FROM r WHERE rn = 1
 """
+
+# Saved states idle at most six hours at the state table's latest time.
+PRUNE_IDLE_STATE_SQL = """
+SELECT user_id, last_lat, last_lon, last_ts_ms, recent_txn_count FROM user_state
+WHERE last_ts_ms IS NOT NULL AND (SELECT max(last_ts_ms) FROM user_state) - last_ts_ms <= 21600000
+"""
+
+# Each user's state just before the run clock (the latest landed swipe time).
+USER_STATE_AS_OF_SQL = f"""
+WITH v AS (SELECT * FROM ({VALID_TRANSACTIONS_SQL}) WHERE timestamp_ms < (SELECT max(timestamp_ms) FROM card_txns)),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp_ms DESC, transaction_id DESC,
+                 amount DESC, latitude DESC, longitude DESC, merchant_id DESC) AS rn,
+             count(*) OVER (PARTITION BY user_id) AS n
+      FROM v)
+SELECT user_id, latitude AS last_lat, longitude AS last_lon, timestamp_ms AS last_ts_ms, n AS recent_txn_count
+FROM r WHERE rn = 1
+"""

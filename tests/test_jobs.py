@@ -87,3 +87,27 @@ def test_rescore_replaces_rows_in_lake(spark, small):
     state.rescore_date_range(spark, small, from_ms=lo, to_ms=hi, lake_dir=os.path.join(out, "lake"))
     lake_after = multiset(spark.read.parquet(os.path.join(out, "lake")).select(*SCORED_COLUMNS, "event_time", "event_date").collect())
     assert lake_after == lake_before
+
+
+def test_key_value_upsert(spark, small, tmp_path):
+    from tripwire.sinks.key_value import upsert_to_store
+
+    class FolderStore:
+        """A stand-in key-value client for the test: one small file per key in a folder."""
+
+        def __init__(self, folder):
+            self.folder = folder
+
+        def set_many(self, mapping):
+            import hashlib
+
+            for k, v in mapping.items():
+                name = hashlib.sha1(k.encode("utf-8")).hexdigest()
+                with open(os.path.join(self.folder, name), "w", encoding="utf-8") as f:
+                    f.write(k + "\n" + v)
+
+    folder = str(tmp_path)
+    alerts = scoring.fraud_alerts(spark, small).dropDuplicates(["key"])
+    upsert_to_store(alerts, lambda: FolderStore(folder))
+    upsert_to_store(alerts, lambda: FolderStore(folder))
+    assert len(os.listdir(folder)) == alerts.count()

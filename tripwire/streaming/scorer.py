@@ -131,14 +131,39 @@ def stream_late_events(
 ) -> DataFrame:
     """Streaming scorer where a message older than the user's state is late (policy ``skip``).
 
-    Late rows per micro-batch are written to ``<run>/late_counts``.
+    Each micro-batch writes its scored rows under ``<run>/scored/batch_id=<n>``
+    (a replay overwrites its own partition) and the number of late rows
+    under ``<run>/late_counts/batch_id=<n>``.
     """
+    from tripwire.sinks.lake import write_partitioned
+
     run = new_run_dir(spark, "stream_late_events")
-    df, _ = _drain_scored(
-        spark, data_dir, "stream_late_events", policy=late_policy, max_rows_per_trigger=max_rows_per_trigger,
-        extra_columns=("is_late",), run_dir=run,
+    landing = _landed(spark, data_dir, run, max_rows_per_trigger)
+    scored = score_stream(
+        accepted_stream(envelope_stream(spark, landing, max_rows_per_trigger)), late_policy
+    ).select(*STREAM_SCORED_COLUMNS, "is_late")
+    rows_dir, counts_dir = os.path.join(run, "scored"), os.path.join(run, "late_counts")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            tagged = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            write_partitioned(tagged, rows_dir, ("batch_id",))
+            late = tagged.groupBy("batch_id").agg(
+                F.count(F.when(F.col("is_late"), 1)).alias("late_rows"), F.count(F.lit(1)).alias("rows")
+            )
+            write_partitioned(late, counts_dir, ("batch_id",))
+        finally:
+            batch.unpersist()
+
+    query = (
+        scored.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", os.path.join(run, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
     )
-    return df
+    run_to_completion(query)
+    return spark.read.parquet(rows_dir).select(*STREAM_SCORED_COLUMNS, "is_late")
 
 
 def stream_rate_limit(spark: SparkSession, data_dir: str, max_rows_per_trigger: int = DEFAULT_MAX_ROWS) -> DataFrame:

@@ -114,3 +114,20 @@ def test_stream_dedupe_keeps_first_arrival(spark, small):
         .select("transaction_id", "f.partition", "f.offset")
     )
     assert multiset(got.select("transaction_id", "partition", "offset").collect()) == multiset(first.collect())
+
+
+def test_stale_alerts_match_python(spark, small):
+    from tripwire.sources.tables import read_alert_store
+
+    fresh = {}
+    rows = feed_scoring.arrival_scored(spark, small).collect()
+    rows.sort(key=lambda r: (r["arrival_us"], r["partition"], r["offset"]))
+    for r in rows:
+        fresh[r["transaction_id"]] = (r["fraud_reason"], r["is_fraudulent"])
+    want = []
+    for s in read_alert_store(spark, small).collect():
+        if s["key"].startswith("fraud:") and s["key"][6:] in fresh:
+            reason, flagged = fresh[s["key"][6:]]
+            if reason != s["fraud_reason"]:
+                want.append((s["key"], s["fraud_reason"], reason, flagged))
+    assert multiset(feed_scoring.alert_store_stale_keys(spark, small).collect()) == multiset(want)

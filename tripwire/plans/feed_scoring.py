@@ -33,7 +33,13 @@ def stream_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_store_stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alerts whose reason differs from a fresh scoring of the feed (including VALID now)."""
-    fresh = arrival_scored(spark, data_dir)
+    stored = read_alert_store(spark, data_dir).select("key", F.col("fraud_reason").alias("stored_reason"))
+    stored_ids = stored.filter(F.col("key").startswith("fraud:")).select(
+        F.substring(F.col("key"), 7, 1 << 30).alias("transaction_id")
+    )
+    # Only transactions the store knows can be stale: reduce the fresh rows
+    # to those ids before grouping them by id.
+    fresh = arrival_scored(spark, data_dir).join(stored_ids, "transaction_id", "left_semi")
     last = fresh.groupBy("transaction_id").agg(
         F.max_by(F.struct("fraud_reason", "is_fraudulent"), F.struct(*ARRIVAL_ORDER)).alias("_r")
     ).select(
@@ -41,7 +47,6 @@ def alert_store_stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_r.fraud_reason").alias("fresh_reason"),
         F.col("_r.is_fraudulent").alias("fresh_is_fraudulent"),
     )
-    stored = read_alert_store(spark, data_dir).select("key", F.col("fraud_reason").alias("stored_reason"))
     return (
         stored.join(last, "key")
         .filter(F.col("stored_reason") != F.col("fresh_reason"))

@@ -223,3 +223,32 @@ FROM ({ENRICHED_TRANSACTIONS_SQL}) WHERE is_fraudulent
 
 # Flagship scoring with the default minimum distance of 0.
 SCORE_WITH_MIN_DISTANCE_SQL = SCORE_TRANSACTIONS_SQL
+
+# Flagship scoring that forgets history after six idle hours; the count restarts.
+SCORE_WITH_STATE_EXPIRY_SQL = f"""
+WITH p AS ({PREVIOUS_TRANSACTION_SQL}),
+n AS (SELECT *, row_number() OVER w AS pos,
+             time_diff_ms IS NOT NULL AND time_diff_ms > 21600000 AS expired
+      FROM p
+      WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, transaction_id, amount, latitude, longitude, merchant_id)),
+m AS (SELECT *, max(CASE WHEN expired OR last_ts_ms IS NULL THEN pos END) OVER (
+               PARTITION BY user_id ORDER BY timestamp_ms, transaction_id, amount, latitude, longitude, merchant_id
+               ROWS UNBOUNDED PRECEDING) AS restart_pos
+      FROM n),
+e AS (SELECT transaction_id, user_id, amount, currency, timestamp_ms, merchant_id, latitude, longitude,
+             CASE WHEN expired THEN NULL ELSE last_lat END AS last_lat,
+             CASE WHEN expired THEN NULL ELSE last_lon END AS last_lon,
+             CASE WHEN expired THEN NULL ELSE time_diff_ms END AS time_diff_ms,
+             pos - restart_pos + 1 AS recent_txn_count
+      FROM m),
+s AS (SELECT *, {SPEED_EXPR} AS speed_kmh FROM e)
+SELECT transaction_id, user_id, amount, currency, timestamp_ms, merchant_id, latitude, longitude,
+       fraud_reason <> 'VALID' AS is_fraudulent, fraud_reason, recent_txn_count
+FROM (
+  SELECT *, CASE
+      WHEN last_lat IS NOT NULL AND speed_kmh > 1200 THEN 'IMPOSSIBLE_SPEED_(' || printf('%.2f', speed_kmh) || 'km/h)'
+      WHEN NOT isnan(amount) AND amount > 2000 THEN 'HIGH_AMOUNT_THRESHOLD'
+      ELSE 'VALID' END AS fraud_reason
+  FROM s
+)
+"""

@@ -131,3 +131,74 @@ def test_stale_alerts_match_python(spark, small):
             if reason != s["fraud_reason"]:
                 want.append((s["key"], s["fraud_reason"], reason, flagged))
     assert multiset(feed_scoring.alert_store_stale_keys(spark, small).collect()) == multiset(want)
+
+
+def _python_stream(rows, policy="flag", ttl_ms=None):
+    """Arrival-order scoring of accepted rows, one user at a time, in plain Python."""
+    import math
+
+    def km(a, b):
+        la1, lo1, la2, lo2 = map(math.radians, (a[0], a[1], b[0], b[1]))
+        h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(math.sqrt(min(h, 1.0)))
+
+    rows = sorted(rows, key=lambda r: (r["broker_time"], r["partition"], r["offset"]))
+    state, out = {}, []
+    for r in rows:
+        s = state.get(r["user_id"], {"point": None, "ts": None, "count": 0, "max": None})
+        ts = r["timestamp_ms"]
+        late = policy == "skip" and s["max"] is not None and ts < s["max"]
+        prev = None if late or s["point"] is None else (s["point"], s["ts"])
+        count = s["count"] + 1
+        if prev is not None and ttl_ms is not None and ts - prev[1] > ttl_ms:
+            prev, count = None, 1
+        if prev is None:
+            speed = 0.0
+        elif ts - prev[1] < 360:
+            speed = 2400.0
+        else:
+            speed = km(prev[0], (r["latitude"], r["longitude"])) / ((ts - prev[1]) / 3_600_000)
+        if prev is not None and speed > 1200:
+            reason = f"IMPOSSIBLE_SPEED_({speed:.2f}km/h)"
+        elif r["amount"] > 2000:
+            reason = "HIGH_AMOUNT_THRESHOLD"
+        else:
+            reason = "VALID"
+        out.append((r["partition"], r["offset"], r["transaction_id"], reason, count, late))
+        if not late:
+            s["point"], s["ts"] = (r["latitude"], r["longitude"]), ts
+        s["count"] = count
+        s["max"] = ts if s["max"] is None else max(s["max"], ts)
+        state[r["user_id"]] = s
+    return out
+
+
+def _accepted(spark, data):
+    from tripwire.operators.contract import validate_feed
+    from tripwire.sources.tables import read_envelopes
+
+    return validate_feed(read_envelopes(spark, data)).filter("accepted").collect()
+
+
+def test_late_policy_matches_python(spark, small):
+    want = multiset(_python_stream(_accepted(spark, small), "skip"))
+    got = scorer.stream_late_events(spark, small, max_rows_per_trigger=400).select(
+        "partition", "offset", "transaction_id", "fraud_reason", "recent_txn_count", "is_late"
+    )
+    assert multiset(got.collect()) == want
+
+
+def test_state_expiry_matches_python(spark, small):
+    want = multiset(r[:5] for r in _python_stream(_accepted(spark, small), "flag", 21_600_000))
+    got = scorer.stream_state_expiry(spark, small, max_rows_per_trigger=400).select(
+        "partition", "offset", "transaction_id", "fraud_reason", "recent_txn_count"
+    )
+    assert multiset(got.collect()) == want
+
+
+def test_flag_policy_matches_python(spark, odd):
+    want = multiset(r[:5] for r in _python_stream(_accepted(spark, odd), "flag"))
+    got = feed_scoring.stream_score_batch(spark, odd).select(
+        "partition", "offset", "transaction_id", "fraud_reason", "recent_txn_count"
+    )
+    assert multiset(got.collect()) == want

@@ -7,6 +7,7 @@ from helpers import multiset
 from tripwire.plans import feed_scoring
 from tripwire.streaming import dedupe, job, scorer, velocity
 from tripwire.streaming.schemas import STREAM_SCORED_COLUMNS
+from tripwire.streaming.state_store import PROVIDER_CONF, ROCKSDB_PROVIDER, prefer_rocksdb_state
 from tripwire.streaming.user_history import attach_history
 
 
@@ -57,6 +58,38 @@ def test_stream_equals_batch_on_odd_rows(spark, odd):
     assert stream == batch
 
 
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def test_state_store_defaults_to_rocksdb_and_keeps_a_chosen_provider(spark):
+    before = spark.conf.get(PROVIDER_CONF, None)
+    try:
+        spark.conf.unset(PROVIDER_CONF)
+        prefer_rocksdb_state(spark)
+        assert spark.conf.get(PROVIDER_CONF) == ROCKSDB_PROVIDER
+        spark.conf.set(PROVIDER_CONF, HEAP_PROVIDER)
+        prefer_rocksdb_state(spark)
+        assert spark.conf.get(PROVIDER_CONF) == HEAP_PROVIDER
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_CONF)
+        else:
+            spark.conf.set(PROVIDER_CONF, before)
+
+
+def test_stream_on_heap_state_equals_batch(spark, odd):
+    before = spark.conf.get(PROVIDER_CONF, None)
+    try:
+        spark.conf.set(PROVIDER_CONF, HEAP_PROVIDER)
+        stream = multiset(scorer.stream_score(spark, odd, max_rows_per_trigger=500).collect())
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_CONF)
+        else:
+            spark.conf.set(PROVIDER_CONF, before)
+    assert stream == multiset(feed_scoring.stream_score_batch(spark, odd).collect())
+
+
 def test_rate_limit_does_not_change_result(spark, small):
     a = multiset(scorer.stream_rate_limit(spark, small, max_rows_per_trigger=300).collect())
     b = multiset(scorer.stream_score(spark, small).collect())

@@ -16,6 +16,7 @@ from tripwire.streaming.schemas import (
     STREAM_SCORED_COLUMNS,
     USER_STREAM_STATE,
 )
+from tripwire.streaming.state_store import prefer_rocksdb_state
 from tripwire.streaming.user_history import make_state_function
 from tripwire.workspace import new_run_dir
 
@@ -39,6 +40,7 @@ def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None) -> Data
     timers that remove idle users' rows; since the landed stream arrives in
     broker-time order, the watermark never drops an input row.
     """
+    prefer_rocksdb_state(accepted.sparkSession)
     timeout = GroupStateTimeout.NoTimeout
     src = accepted
     retention = None

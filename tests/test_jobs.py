@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from helpers import multiset
 from tripwire.plans import jobs, scoring, state
 from tripwire.schemas import SCORED_COLUMNS, TXN_FIELDS
-from tripwire.sinks.keyed import read_keyed, write_keyed_batch
+from tripwire.sinks.keyed import compact_keyed, read_keyed, write_keyed_batch
+from tripwire.streaming import job
 from tripwire.streaming.schemas import ALERT
 from tripwire.workspace import new_run_dir
 
@@ -45,6 +46,48 @@ def test_keyed_log_replay_and_upsert(spark):
     assert got == {"fraud:1": "HIGH_AMOUNT_THRESHOLD", "fraud:2": "IMPOSSIBLE_SPEED_(2400.00km/h)"}
 
 
+def test_compacted_log_equals_latest_per_key(spark):
+    path = new_run_dir(spark, "test_compact_src")
+    batches = {
+        -1: [("fraud:1", "1", "HIGH_AMOUNT_THRESHOLD", "t0", "p0"), ("fraud:2", "2", "VALID", "t0", "p0")],
+        0: [("fraud:2", "2", "HIGH_AMOUNT_THRESHOLD", "t1", "p1"), (None, "9", "VALID", "t1", "p1")],
+        1: [("fraud:2", "2", "IMPOSSIBLE_SPEED_(2400.00km/h)", "t2", "p2"), ("fraud:3", None, None, None, "p2")],
+        2: [(None, "9", "HIGH_AMOUNT_THRESHOLD", "t3", "p3")],
+    }
+    for batch_id, rows in batches.items():
+        write_keyed_batch(spark.createDataFrame(rows, ALERT), path, batch_id)
+    write_keyed_batch(spark.createDataFrame(batches[1], ALERT), path, 1)
+    latest = {}
+    for batch_id in sorted(batches):
+        for row in batches[batch_id]:
+            latest[row[0]] = row
+    out = new_run_dir(spark, "test_compact_out")
+    assert compact_keyed(spark, path, "key", ALERT, out) == 2
+    assert [r[0] for r in spark.read.parquet(out).select("batch_id").distinct().collect()] == [2]
+    assert multiset(read_keyed(spark, out, "key", ALERT).collect()) == multiset(latest.values())
+    later = ("fraud:1", "1", "IMPOSSIBLE_SPEED_(1500.00km/h)", "t4", "p4")
+    write_keyed_batch(spark.createDataFrame([later], ALERT), out, 3)
+    latest["fraud:1"] = later
+    assert multiset(read_keyed(spark, out, "key", ALERT).collect()) == multiset(latest.values())
+
+
+def test_empty_log_compacts_to_empty_table(spark):
+    path = new_run_dir(spark, "test_compact_empty")
+    write_keyed_batch(spark.createDataFrame([], ALERT), path, 0)
+    out = new_run_dir(spark, "test_compact_empty_out")
+    assert compact_keyed(spark, path, "key", ALERT, out) == -1
+    assert read_keyed(spark, out, "key", ALERT).count() == 0
+
+
+def test_alert_store_compaction_keeps_every_alert(spark, small):
+    run = new_run_dir(spark, "test_alert_compaction")
+    compacted = job.alert_store_compaction(spark, small, run_dir=run)
+    log = read_keyed(spark, os.path.join(run, "alerts"), "key", ALERT)
+    assert multiset(compacted.collect()) == multiset(log.collect())
+    assert compacted.count() == compacted.select("key").distinct().count()
+    assert spark.read.parquet(os.path.join(run, "alerts_compacted")).select("batch_id").distinct().count() == 1
+
+
 def test_rollforward_equals_incremental(spark, small):
     daily = state.daily_state_rollforward(spark, small).drop("day")
     whole = state.incremental_score_with_state(spark, small)

@@ -96,6 +96,42 @@ def test_rate_limit_does_not_change_result(spark, small):
     assert a == b
 
 
+def _latest_run(spark, name):
+    import glob
+    import os
+
+    from tripwire.workspace import work_root
+
+    return max(glob.glob(os.path.join(work_root(spark), "tripwire", name, "*")))
+
+
+def test_rate_limit_reports_every_batch(spark, small):
+    from tripwire.sources.tables import read_envelopes
+
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(key)
+    # keep fewer progress updates in memory than the replay has batches
+    spark.conf.set(key, "10")
+    try:
+        scorer.stream_rate_limit(spark, small, max_rows_per_trigger=50)
+    finally:
+        spark.conf.set(key, before)
+    rows = spark.read.parquet(_latest_run(spark, "stream_rate_limit") + "/batch_rows").toPandas()
+    total = read_envelopes(spark, small, for_decoding=False).count()
+    # more batches than the query kept in memory, none lost
+    assert len(rows) > 10
+    assert sorted(rows["batch_id"]) == list(range(len(rows)))
+    assert rows["input_rows"].sum() == total
+    assert rows["input_rows"].max() <= 50
+
+
+def test_state_expiry_reports_removed_rows(spark, small):
+    scorer.stream_state_expiry(spark, small, state_ttl_ms=60_000, max_rows_per_trigger=400)
+    removed = spark.read.parquet(_latest_run(spark, "stream_state_expiry") + "/state_removed").toPandas()
+    assert sorted(removed["batch_id"]) == list(range(len(removed)))
+    assert removed["state_rows_removed"].sum() > 0
+
+
 def test_read_event_stream_is_the_table(spark, small):
     from tripwire.sources.tables import read_envelopes
 

@@ -16,6 +16,7 @@ from tripwire.streaming.schemas import (
     STREAM_SCORED_COLUMNS,
     USER_STREAM_STATE,
 )
+from tripwire.streaming.progress import tracked_batches
 from tripwire.streaming.state_store import prefer_rocksdb_state
 from tripwire.streaming.user_history import make_state_function
 from tripwire.workspace import new_run_dir
@@ -88,16 +89,18 @@ def _drain_scored(
     landing = _landed(spark, data_dir, run, max_rows_per_trigger)
     scored = score_stream(accepted_stream(envelope_stream(spark, landing, max_rows_per_trigger)), policy, ttl_ms)
     out = os.path.join(run, "scored")
-    query = (
-        scored.select(*STREAM_SCORED_COLUMNS, *extra_columns)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", os.path.join(run, "checkpoint"))
-        .trigger(availableNow=True)
-        .queryName(f"{name}-{os.path.basename(run)}")
-        .start(out)
-    )
-    run_to_completion(query)
-    return spark.read.parquet(out), query
+    with tracked_batches(spark) as progress:
+        query = (
+            scored.select(*STREAM_SCORED_COLUMNS, *extra_columns)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", os.path.join(run, "checkpoint"))
+            .trigger(availableNow=True)
+            .queryName(f"{name}-{os.path.basename(run)}")
+            .start(out)
+        )
+        run_to_completion(query)
+        batches = progress.batches(query.id)
+    return spark.read.parquet(out), batches
 
 
 def stream_score(spark: SparkSession, data_dir: str, max_rows_per_trigger: int = DEFAULT_MAX_ROWS) -> DataFrame:
@@ -110,18 +113,15 @@ def stream_state_expiry(
 ) -> DataFrame:
     """Streaming scorer whose user state expires after ``state_ttl_ms`` of event time.
 
-    Removed state rows are reported in the query progress
-    (``stateOperators[].numRowsRemoved``) and written to ``<run>/state_removed``.
+    State rows removed per micro-batch (from the query's progress events,
+    every batch included) are written to ``<run>/state_removed``.
     """
     run = new_run_dir(spark, "stream_state_expiry")
-    df, query = _drain_scored(
+    df, batches = _drain_scored(
         spark, data_dir, "stream_state_expiry", ttl_ms=state_ttl_ms, max_rows_per_trigger=max_rows_per_trigger,
         run_dir=run,
     )
-    removed = [
-        (int(p["batchId"]), int(sum(op.get("numRowsRemoved", 0) for op in p.get("stateOperators", []))))
-        for p in query.recentProgress
-    ]
+    removed = [(batch_id, removed_rows) for batch_id, _, removed_rows in batches]
     spark.createDataFrame(removed, "batch_id long, state_rows_removed long").write.mode("overwrite").parquet(
         os.path.join(run, "state_removed")
     )
@@ -174,10 +174,10 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, max_rows_per_trigger:
     Input rows per micro-batch are written to ``<run>/batch_rows``.
     """
     run = new_run_dir(spark, "stream_rate_limit")
-    df, query = _drain_scored(
+    df, batches = _drain_scored(
         spark, data_dir, "stream_rate_limit", max_rows_per_trigger=max_rows_per_trigger, run_dir=run
     )
-    rows = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
+    rows = [(batch_id, input_rows) for batch_id, input_rows, _ in batches]
     spark.createDataFrame(rows, "batch_id long, input_rows long").write.mode("overwrite").parquet(
         os.path.join(run, "batch_rows")
     )

@@ -23,6 +23,9 @@ BLOCK_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: What separates terms: white space, ASCII punctuation and control characters.
+BETWEEN_TERMS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -84,6 +87,19 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers(base, max(n - 1, 1).bit_length())[:n]
 
 
+def first_of_each(keys: np.ndarray) -> np.ndarray:
+    """One position of each distinct key. A small table takes the place of a sort: keys that lose theirs to another try again."""
+    table = np.zeros(1 << 18, np.int64)
+    left, found = np.arange(len(keys)), []
+    while len(left):
+        at = keys[left] * 0x9E3779B1 >> 7 & len(table) - 1
+        table[at] = left
+        winner = table[at]
+        found.append(left[winner == left])
+        left = left[keys[winner] != keys[left]]
+    return np.concatenate(found) if found else left
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes in each span, the same in every process."""
     total = np.zeros(len(data) + 1, np.uint64)
@@ -117,15 +133,15 @@ class Words:
         return np.diff(np.append(0, np.cumsum(marked))[self.bounds])
 
 
-def words_of(text: pa.Array) -> Words:
-    """The words of each text; a null has none."""
+def words_of(text: pa.Array, between: np.ndarray = SPACE) -> Words:
+    """The words of each text; a null has none. between: by byte, whether it separates words."""
     text = pc.fill_null(text, "")
     _, offsets, data = text.buffers()
     wide = np.int64 if pa.types.is_large_string(text.type) else np.int32
     bounds = np.frombuffer(offsets, wide, len(text) + 1, text.offset * wide().itemsize).astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
-    word = ~SPACE[data]
+    word = ~between[data]
     starts, ends = word.copy(), word.copy()
     starts[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]

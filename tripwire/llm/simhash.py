@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.llm.components import components
-from tripwire.llm.text import LOWER, SPACE, text_udf, words_of
+from tripwire.llm.text import text_udf, words_of
 from tripwire.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -52,17 +52,7 @@ def fingerprint(text: pa.Array) -> pa.Array:
     A text of fewer words is one shingle.
     """
     words = words_of(text)
-    after = np.zeros(len(words.data) + 1, bool)
-    after[words.end] = True
-    # Word bytes, and one space for what follows a word; at the end of a text there may be nothing to hold it.
-    data = LOWER[words.data]
-    size = words.end - words.start + 1
-    place = np.append(0, np.cumsum(size))
-    joined = np.full(place[-1], 0x20, np.uint8)
-    word = ~SPACE[data]
-    joined[np.arange(word.sum()) + np.repeat(np.arange(len(size)), size - 1)] = data[word]
-    joined = joined.tobytes()
-
+    joined, place = words.joined(lower=True)
     n = np.diff(words.first)
     shingles = np.where(n > 0, np.maximum(n - SHINGLE_WORDS + 1, 1), 0)
     first = np.append(0, np.cumsum(shingles))
@@ -210,3 +200,12 @@ def near_copies(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     named = member.groupBy("component").agg(F.min("least").alias("component_id"))
     member = member.join(named, "component").select("fp", "component_id")
     return prints.join(member, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_copies(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest doc_id, with all columns.
+
+    Documents without an id stay; repeated rows are one document and stay together.
+    """
+    copies = near_copies(docs, max_bits).where("doc_id > component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

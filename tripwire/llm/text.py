@@ -125,6 +125,17 @@ class Words:
         """A 64-bit hash of each word's bytes, the same in every process. lower: as if A-Z were a-z."""
         return span_hashes(LOWER[self.data] if lower else self.data, self.start, self.end)
 
+    def joined(self, lower: bool = False) -> tuple[bytes, np.ndarray]:
+        """All words with one space after each, and each word's place there (one place more than there are words)."""
+        size = self.end - self.start
+        place = np.append(0, np.cumsum(size + 1))
+        out = np.full(place[-1], 0x20, np.uint8)
+        data = LOWER[self.data] if lower else self.data
+        at = np.arange(size.sum())
+        before = np.repeat(np.cumsum(size) - size, size)
+        out[at - before + np.repeat(place[:-1], size)] = data[at - before + np.repeat(self.start, size)]
+        return out.tobytes(), place
+
     def per_text(self, marked: np.ndarray) -> np.ndarray:
         """How many of the marked words each text has."""
         return np.diff(np.append(0, np.cumsum(marked))[self.first])

@@ -2,11 +2,13 @@
 
 Jobs that write (lakes, quarantines, state tables, stream checkpoints) put
 their output under a fresh folder below the session's ``spark.checkpoint.dir``,
-the shared folder a cluster names for this purpose. When it is unset, the
-warehouse folder is used instead. Nothing here deletes anything.
+the shared folder a cluster names for this purpose. Only a session whose
+executors are threads of the driver may leave it unset; its warehouse folder is
+used then. Nothing here deletes anything.
 """
 
 import os
+import re
 import time
 import uuid
 
@@ -21,6 +23,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_tripwire")
     if root.startswith("file:"):
         root = root[len("file:"):]

@@ -139,7 +139,7 @@ def redact(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(F.sequence(F.lit(0), F.size(found) - 1), lambda i: piece(wide, found, after, i)), ""), rest)
 
     def of_spans(found: Column) -> Column:
-        ends = _running(F.transform(found, lambda s: s["end"]), F.lit(0).cast("long"), F.greatest)
+        ends = _running(F.transform(found, lambda s: s["end"]), F.lit(0).cast("long"), lambda a, b: F.greatest(a, b))
         return _let(F.encode(text, "UTF-32"), lambda wide: _let(ends, lambda after: joined(wide, found, after)))
 
     return F.when(F.size(spans) > 0, _let(spans, of_spans)).otherwise(text)

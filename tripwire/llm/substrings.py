@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.llm.fm_index import smallest_owners
@@ -163,18 +163,16 @@ def _search(segments: DataFrame, window: int, kind: str) -> DataFrame:
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, text_key, passages) of documents that share ``window`` words or more with one of a smaller id.
 
-    ``docs`` has doc_id, text and text_key, which tells texts of one id apart.
+    ``docs`` has doc_id (never null), text and text_key, which tells texts of one id apart.
     Passages are spans of words (begin, end) and may overlap.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     segments = materialize(spark, _segments(docs, window, kind), "segments")
+    spread = segments.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    segments = materialize(spark, segments.join(spread, "anchor", "left_semi"), "shared-segments")
     first = F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("first")
-    contents = segments.groupBy("anchor", "content").agg(first, F.max("doc_id").alias("last_id"))
-    by_anchor = Window.partitionBy("anchor")
-    shared = contents.withColumns({"_least": F.min("first.doc_id").over(by_anchor), "_most": F.max("last_id").over(by_anchor)}).where("_least < _most")
-    wanted = shared.select("anchor", "content", "first.*")
+    wanted = segments.groupBy("anchor", "content").agg(first).select("anchor", "content", "first.*")
     found = _search(_with_words(docs, wanted, window, kind), window, kind)
     # What a later document shares with the first one of an equal segment is all of it.
     whole = F.array(F.struct(F.lit(0).alias("begin"), F.col("windows").alias("end")))
@@ -194,8 +192,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = True
     others; repeated rows keep their passages, as none of them comes first.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    keyed = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
-    joined = keyed.join(repeated_passages(keyed, window), ["doc_id", "text_key"], "left").select("doc_id", "text", "passages")
+    # Both joins of the texts have the same keys, columns and filter, so that Spark shuffles the texts once.
+    keyed = docs.where("doc_id IS NOT NULL").select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
+    passages = repeated_passages(keyed, window)
+    joined = keyed.join(passages, ["doc_id", "text_key"], "left").select("doc_id", "text", "passages")
+    nameless = docs.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast(passages.schema["passages"].dataType).alias("passages"))
+    joined = joined.union(nameless)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

@@ -35,7 +35,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenIds.load(tokenizer)
-        for block in text_blocks(batches, block_bytes=8 << 20):  # a larger block repeats more words
+        for block in text_blocks(batches, block_bytes=4 << 20):  # a larger block repeats more words
             ids, first = encoder.encode(block.column("text"), end_id)
             length = np.diff(first)
             n = -(-length // capacity)

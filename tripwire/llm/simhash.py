@@ -33,7 +33,7 @@ MAX_BITS = 4
 PARTS = ((0, 21), (21, 21), (42, 22))
 CODED = 15
 HOMES_PER_TASK = 4096
-PAIRS_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1 << 19
 
 #: For each 15-bit word the bit that leads to its codeword (0: it is one), and the bits that lead to all codewords within two.
 _SYNDROME = np.zeros(1 << CODED, np.int64)

@@ -48,6 +48,8 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_b
     for batch in batches:
         for start, n in blocks(batch.column(column), block_bytes):
             yield batch.slice(start, n)
+        del batch
+        pa.default_memory_pool().release_unused()  # workers live on, and would hold the largest batch so far
 
 
 def text_udf(returns: str) -> Callable[[Callable[[pa.Array], pa.Array]], Callable[..., Column]]:

@@ -1,5 +1,8 @@
 """Text normalisation and formatting Columns."""
 
+import sys
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,18 +16,32 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@cache
+def _foldings() -> tuple[dict[str, str], dict[str, str]]:
+    """Letters that full Unicode case folding changes: to one letter, and to several."""
+    folded = {c: c.casefold() for c in map(chr, range(sys.maxunicode + 1)) if c.casefold() != c}
+    return {c: x for c, x in folded.items() if len(x) == 1}, {c: x for c, x in folded.items() if len(x) > 1}
+
+
+def case_folded(text: Column) -> Column:
+    """Full Unicode case folding."""
+    single, several = _foldings()
+    longer = text
+    for letter, letters in several.items():
+        longer = F.replace(longer, F.lit(letter), F.lit(letters))
+    text = F.when(text.rlike(f"[{''.join(several)}]"), longer).otherwise(text)
+    return F.translate(text, "".join(single), "".join(single.values()))
+
+
 def merchant_key(c) -> Column:
     """Merchant name matched regardless of case and spacing.
 
     Leading and trailing white space removed, each inner run of white space
-    (Unicode spaces included) replaced by one space, then lower-cased.
+    (Unicode spaces included) replaced by one space, then case-folded.
     """
     collapsed = F.regexp_replace(_col(c), _SPACE + "+", " ")
     trimmed = F.regexp_replace(collapsed, "^ | $", "")
-    # Lower-casing equals full case folding except for a few letters that
-    # fold to other letters; the sharp s and the final sigma are the ones
-    # met in merchant names.
-    return F.regexp_replace(F.regexp_replace(F.lower(trimmed), "ß", "ss"), "ς", "σ")
+    return case_folded(trimmed)
 
 
 def currency_code(c) -> Column:

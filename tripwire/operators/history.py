@@ -4,7 +4,7 @@
 ``Window.partitionBy("user_id")`` would send all rows of one card to one task,
 and a single pooled card can hold a large share of the feed. Rows are therefore
 windowed per (user, chunk): a cold user has one chunk, while a user with more
-than ``hot_rows`` rows is cut into time chunks of about ``hot_rows`` rows each.
+than ``hot_rows`` rows is cut into slices of about ``hot_rows`` rows each.
 The first row of a chunk takes its previous row from a small per-chunk summary
 (last point and row count of every chunk), carried across chunks with a window
 over the summary. The summary has one row per (user, chunk), so it stays small
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripwire.schemas import ORDER_COLUMNS, STATE_COLUMNS
 
 DEFAULT_HOT_ROWS = 1_000_000
+SAMPLES_PER_SLICE = 64
 _SEED_CHUNK = -(2**62)
 
 
@@ -27,30 +28,41 @@ def _order_struct(order):
     return F.struct(*[F.col(c) for c in order])
 
 
-def assign_chunks(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, ts: str = "timestamp_ms") -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary users, time slices for users above ``hot_rows`` rows.
+def assign_chunks(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_COLUMNS) -> DataFrame:
+    """Add ``_chunk``: 0 for ordinary users, slices of about ``hot_rows`` rows for users with more.
 
-    Chunks are monotone in time, so chunk order agrees with row order.
+    Slices follow the full ``order``, so that rows of one time can be in
+    several. Their bounds are taken from a sample of the hot users' rows, chosen
+    by hash, with about ``SAMPLES_PER_SLICE`` distinct rows for each slice. There
+    are at most rows / hot_rows hot users and twice as many bounds, which is
+    why they are broadcast; a join that shuffled by user would leave the slices
+    of a user in one task.
     """
+    row = _order_struct(order)
     hot = (
         df.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1"))
+        .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > F.lit(int(hot_rows)))
-        .select(
-            "user_id",
-            "_t0",
-            # width of a time slice holding about hot_rows rows on average
-            F.greatest(
-                F.lit(1).cast("bigint"),
-                F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(int(hot_rows)) / F.col("_n")).cast("bigint"),
-            ).alias("_width"),
-        )
+        .withColumn("_slices", F.ceil(F.col("_n") / F.lit(int(hot_rows))).cast("int"))
     )
-    joined = df.join(hot, "user_id", "left")
-    chunk = F.when(F.col("_width").isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.floor((F.col(ts) - F.col("_t0")) / F.col("_width")).cast("bigint")
+    chosen = F.pmod(F.xxhash64(*order), F.col("_n")) < SAMPLES_PER_SLICE * F.col("_slices")
+    sample = df.select("user_id", *order).join(F.broadcast(hot), "user_id").filter(chosen)
+    sample = sample.select("user_id", "_slices", row.alias("_row")).distinct()
+    bounds = sample.groupBy("user_id").agg(
+        F.sort_array(F.collect_list("_row")).alias("_sample"), F.first("_slices").alias("_slices")
+    ).select(
+        "user_id",
+        F.transform(
+            F.sequence(F.lit(1), F.col("_slices") - 1),
+            lambda i: F.get("_sample", F.floor(i * F.size("_sample") / F.col("_slices")).cast("int")),
+        ).alias("_bounds"),
+    )
+    passed = F.size(F.filter("_bounds", lambda b: b <= row)).cast("bigint")
+    return (
+        df.join(F.broadcast(bounds), "user_id", "left")
+        .withColumn("_chunk", F.when(F.col("_bounds").isNull(), F.lit(0).cast("bigint")).otherwise(passed))
+        .drop("_bounds")
     )
-    return joined.withColumn("_chunk", chunk).drop("_t0", "_width")
 
 
 def _seed_summary(seed: DataFrame, carry=(), schema=None) -> DataFrame:
@@ -80,10 +92,9 @@ def with_previous(
     hot_rows: int = DEFAULT_HOT_ROWS,
     carry=(),
     chunk=None,
-    chunk_time: str = "timestamp_ms",
 ) -> DataFrame:
     """See :func:`previous_and_chunk_state`; returns only the rows."""
-    return previous_and_chunk_state(df, seed, order, hot_rows, carry, chunk, chunk_time)[0]
+    return previous_and_chunk_state(df, seed, order, hot_rows, carry, chunk)[0]
 
 
 def previous_and_chunk_state(
@@ -93,7 +104,6 @@ def previous_and_chunk_state(
     hot_rows: int = DEFAULT_HOT_ROWS,
     carry=(),
     chunk=None,
-    chunk_time: str = "timestamp_ms",
 ):
     """Attach the user's previous row and the running count.
 
@@ -104,13 +114,12 @@ def previous_and_chunk_state(
     in ``carry`` are also taken from the previous row, as ``last_<name>``.
 
     ``chunk`` may give an explicit chunk Column (monotone in the order, for
-    example the UTC day); otherwise hot users are split into slices of
-    ``chunk_time``, a long column that must be monotone in ``order``.
+    example the UTC day); otherwise hot users are split into slices.
     Also returns the per-chunk state: for each (user, chunk) the last point
     and time and the running count at the end of the chunk.
     """
     if chunk is None:
-        chunked = assign_chunks(df, hot_rows, ts=chunk_time)
+        chunked = assign_chunks(df, hot_rows, order)
     else:
         chunked = df.withColumn("_chunk", chunk.cast("bigint"))
     w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
@@ -179,15 +188,12 @@ def previous_and_chunk_state(
     return out, chunk_state
 
 
-def with_prior_max(
-    df: DataFrame, value: str, order, chunk_time: str, hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
+def with_prior_max(df: DataFrame, value: str, order, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add ``_prior_max``: the largest ``value`` among the user's earlier rows in ``order``.
 
-    Uses the same chunking as :func:`with_previous`; ``chunk_time`` must be a
-    long column that is monotone in ``order``.
+    Uses the same chunking as :func:`with_previous`.
     """
-    chunked = assign_chunks(df, hot_rows, ts=chunk_time)
+    chunked = assign_chunks(df, hot_rows, order)
     w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
     rows = chunked.withColumns(
         {

@@ -9,10 +9,16 @@ from tripwire.schemas import TXN_FIELDS
 
 
 def keyed_messages(txns: DataFrame, topic: str) -> DataFrame:
-    """Key = user id as decimal UTF-8 text; value = UTF-8 JSON of the eight fields."""
+    """Key = user id as decimal UTF-8 text; value = UTF-8 JSON of the eight fields.
+
+    JSON has no infinity; an infinite amount is written as a number too large
+    for a double, which decodes to infinity again.
+    """
+    value = F.to_json(F.struct(*[F.col(c) for c in TXN_FIELDS]))
+    value = F.replace(value, F.lit('"amount":"Infinity"'), F.lit('"amount":1e999'))
     return txns.select(
         F.encode(F.col("user_id").cast("string"), "UTF-8").alias("key"),
-        F.encode(F.to_json(F.struct(*[F.col(c) for c in TXN_FIELDS])), "UTF-8").alias("value"),
+        F.encode(value, "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
     )
 

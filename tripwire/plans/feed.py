@@ -225,7 +225,7 @@ def accepted_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str, hot_rows=history.DEFAULT_HOT_ROWS) -> DataFrame:
     """Per user: messages that arrived after a newer transaction of the same user."""
     acc = accepted_in_arrival_order(spark, data_dir)
-    with_max = history.with_prior_max(acc, "timestamp_ms", ARRIVAL_ORDER, "_arrival_us", hot_rows)
+    with_max = history.with_prior_max(acc, "timestamp_ms", ARRIVAL_ORDER, hot_rows)
     behind = F.col("_prior_max") - F.col("timestamp_ms")
     late = F.col("_prior_max").isNotNull() & (behind > 0)
     return (

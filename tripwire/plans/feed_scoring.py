@@ -22,7 +22,7 @@ def arrival_scored(spark: SparkSession, data_dir: str, hot_rows: int = history.D
     from tripwire.plans.feed import accepted_rows
 
     acc = accepted_rows(spark, data_dir).withColumn("arrival_us", F.unix_micros(F.col("broker_time")))
-    hist = history.with_previous(acc, order=ARRIVAL_ORDER, hot_rows=hot_rows, chunk_time="arrival_us")
+    hist = history.with_previous(acc, order=ARRIVAL_ORDER, hot_rows=hot_rows)
     return rules.score(hist)
 
 

@@ -118,8 +118,9 @@ def rescore_date_range(
 
     Rows at or after ``to_ms`` are filtered before scoring (the filter reaches
     the Parquet scan); rows before ``from_ms`` only serve as history. The
-    default range is the last seven UTC days up to the run clock. With
-    ``lake_dir``, the range's rows in that lake are replaced.
+    default range is the last seven UTC days up to the run clock. The
+    range's rows in the lake are replaced; without ``lake_dir``, a lake of all
+    earlier rows is written first, in a fresh run folder.
     """
     raw = read_transactions(spark, data_dir)
     now = run_clock(spark, now_ms, raw)
@@ -129,9 +130,12 @@ def rescore_date_range(
         from_ms = to_ms - 7 * MS_PER_DAY
     valid = valid_input(spark, data_dir, now).filter(F.col("timestamp_ms") < F.lit(int(to_ms)))
     scored = rules.score(history.with_previous(valid))
-    result = scored.filter(F.col("timestamp_ms") >= F.lit(int(from_ms))).select(*SCORED_COLUMNS)
-    if lake_dir is not None:
-        from tripwire.plans.jobs import replace_range_in_lake
-
-        replace_range_in_lake(spark, lake_dir, result, from_ms, to_ms)
+    from tripwire.plans.jobs import lake_rows, replace_range_in_lake
+
+    in_range = F.col("timestamp_ms") >= F.lit(int(from_ms))
+    if lake_dir is None:
+        lake_dir = new_run_dir(spark, "rescored_lake")
+        write_partitioned(lake_rows(scored.filter(~in_range).select(*SCORED_COLUMNS)), lake_dir)
+    result = scored.filter(in_range).select(*SCORED_COLUMNS)
+    replace_range_in_lake(spark, lake_dir, result, from_ms, to_ms)
     return result

@@ -18,14 +18,14 @@ from tripwire.schemas import ARRIVAL_COLUMNS, ENVELOPE
 DEFAULT_MAX_ROWS = 50_000
 
 
-def files_per_trigger(spark: SparkSession) -> int:
-    """Files read per trigger: one per core, so a micro-batch decodes in parallel."""
-    return max(1, spark.sparkContext.defaultParallelism)
+def files_per_trigger(spark: SparkSession, max_rows_per_trigger: int) -> int:
+    """Files read per trigger: one per core, so a micro-batch decodes in parallel, but no more than the cap has rows."""
+    return max(1, min(spark.sparkContext.defaultParallelism, int(max_rows_per_trigger)))
 
 
 def file_rows(spark: SparkSession, max_rows_per_trigger: int) -> int:
     """File size that keeps ``files_per_trigger`` files within the per-trigger cap."""
-    return max(1, int(max_rows_per_trigger) // files_per_trigger(spark))
+    return max(1, int(max_rows_per_trigger) // files_per_trigger(spark, max_rows_per_trigger))
 
 
 def land_envelopes(spark: SparkSession, envelopes: DataFrame, folder: str, max_rows_per_trigger: int = DEFAULT_MAX_ROWS) -> int:
@@ -92,6 +92,6 @@ def envelope_stream(
         return reader.load()
     return (
         spark.readStream.schema(ENVELOPE)
-        .option("maxFilesPerTrigger", files_per_trigger(spark))
+        .option("maxFilesPerTrigger", files_per_trigger(spark, max_rows_per_trigger))
         .parquet(source)
     )

@@ -12,25 +12,29 @@ from pyspark.sql import types as T
 
 from tripwire.schemas import FIELD_KINDS, TXN_FIELDS
 
-_CORRUPT = "_corrupt_record"
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # JSON text accepted as a number by lenient coercion.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def payload_schema(extra_fields=()) -> T.StructType:
     fields = [T.StructField(name, T.VariantType()) for name in list(TXN_FIELDS) + list(extra_fields)]
-    fields.append(T.StructField(_CORRUPT, T.StringType()))
     return T.StructType(fields)
 
 
 def parsed_payload(value: Column, extra_fields=()) -> Column:
-    """Struct of variant fields parsed from a binary JSON payload."""
-    return F.from_json(
-        value.cast("string"),
-        payload_schema(extra_fields),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
+    """Struct of variant fields parsed from a binary JSON payload; null unless it is one JSON object.
+
+    The parser stops at the end of a value and ignores what follows it. Between
+    the start of an array and a last element, there is room for one value only.
+    """
+    elements = F.from_json(_before_last(value, "{}"), T.ArrayType(payload_schema(extra_fields)), {"allowSingleQuotes": "false"})
+    is_object = F.rtrim(value.cast("string"), F.lit(" \t\r\n")).endswith("}")
+    return F.when(is_object & (F.size(elements) == 2), F.get(elements, 0))
+
+
+def _before_last(value: Column, last: str) -> Column:
+    return F.concat(F.lit("["), value.cast("string"), F.lit(f",{last}]"))
 
 
 def payload_problem(value: Column, parsed: Column) -> Column:
@@ -41,15 +45,12 @@ def payload_problem(value: Column, parsed: Column) -> Column:
     struct, so that the parse runs once per row.
     """
     text = value.cast("string")
-    corrupt_text = parsed.getField(_CORRUPT)
-    # from_json reports any top-level non-object in the corrupt column; a
-    # well-formed non-object is told apart from broken text by try_parse_json.
     return (
         F.when(value.isNull(), F.lit("null value"))
         .when(F.octet_length(value) == 0, F.lit("empty value"))
         .when(~_is_valid_utf8(text), F.lit("not utf-8"))
         .when(
-            parsed.isNull() | corrupt_text.isNotNull(),
+            parsed.isNull(),
             F.when(_is_json(text), F.lit("not an object")).otherwise(F.lit("not json")),
         )
     )
@@ -60,7 +61,10 @@ def _is_valid_utf8(text: Column) -> Column:
 
 
 def _is_json(text: Column) -> Column:
-    return F.call_function("try_parse_json", text).isNotNull()
+    """Whether the text is one JSON value and nothing else."""
+    elements = F.call_function("try_parse_json", _before_last(text, "0"))
+    second, third = (F.call_function("try_variant_get", elements, F.lit(f"$[{i}]"), F.lit("variant")) for i in (1, 2))
+    return second.isNotNull() & third.isNull()
 
 
 def field_kind(v: Column) -> Column:

@@ -25,7 +25,8 @@ from tripwire.workspace import new_run_dir
 # Past the ttl plus this allowance for late delivery, no further row of the
 # user can still be within the ttl of the state.
 LATENESS_ALLOWANCE_MS = 48 * 3_600_000
-ARRIVAL_WATERMARK = "10 minutes"
+# Partitions of a backlog are read at different paces; a row this far behind the newest is still scored.
+ARRIVAL_WATERMARK = "48 hours"
 
 
 def accepted_stream(envelopes: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None) -> Data
 
     Without a ttl there is no timer: the state holds one small row per card
     holder. With a ttl, a watermark on the broker time drives event-time
-    timers that remove idle users' rows; since the landed stream arrives in
-    broker-time order, the watermark never drops an input row.
+    timers that remove idle users' rows. Spark drops rows behind the watermark;
+    :func:`run_to_completion` fails if that happened.
     """
     prefer_rocksdb_state(accepted.sparkSession)
     timeout = GroupStateTimeout.NoTimeout
@@ -59,14 +60,14 @@ def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None) -> Data
     return rules.score(history)
 
 
-def run_to_completion(query, timeout_s: float = 1800.0) -> None:
-    """Wait for an availableNow query to drain; raise if it failed or did not finish."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not drain in {timeout_s} s")
+def run_to_completion(query) -> None:
+    """Wait for an availableNow query to drain, however long it takes; raise if it failed or dropped late rows."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    dropped = sum(int(op.numRowsDroppedByWatermark) for p in query.recentProgress for op in p.stateOperators)
+    if dropped:
+        raise RuntimeError(f"streaming query {query.name} dropped {dropped} rows behind its watermark")
 
 
 def _landed(spark: SparkSession, data_dir: str, run: str, max_rows_per_trigger: int) -> str:

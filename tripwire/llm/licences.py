@@ -142,7 +142,10 @@ def find_licences(docs: DataFrame, background_documents: int = BACKGROUND_DOCUME
     the smallest hash of id, and applied to every line of every document. Null
     and empty texts have no notice; repeated rows are found each for itself.
     """
-    sample = docs.where("text IS NOT NULL").select("text", F.xxhash64("doc_id").alias("h")).orderBy("h").limit(background_documents)
+    # Each partition offers its smallest hashes; texts are read only of the documents that are chosen.
+    hashed = docs.where("text IS NOT NULL").withColumn("_hash", F.xxhash64("doc_id"))
+    smallest = [r["_hash"] for r in hashed.select("_hash").orderBy("_hash").limit(background_documents).collect()]
+    sample = hashed.where(F.col("_hash") <= max(smallest, default=0)).select("text").limit(background_documents)
     model = train([r["text"] for r in sample.collect()])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,7 +50,7 @@ FROM s GROUP BY 1, 2
 _VALID = VALID_TRANSACTIONS_SQL
 
 # Merchant names matched regardless of case and spacing.
-_MERCHANT_KEY = (
+MERCHANT_KEY_EXPR = (
     "replace(replace(lower(regexp_replace(regexp_replace(merchant_id, '[\\s\\p{Z}]+', ' ', 'g'), '^ | $', '', 'g')),"
     " 'ß', 'ss'), 'ς', 'σ')"
 )
@@ -59,7 +59,7 @@ _CURRENCY_CODE = "upper(regexp_replace(currency, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$',
 # Per merchant: rows, flags and flag rate.
 MERCHANT_ALERT_RATES_SQL = f"""
 WITH s AS ({SCORE_TRANSACTIONS_SQL})
-SELECT {_MERCHANT_KEY} AS merchant_key, count(*) AS transactions,
+SELECT {MERCHANT_KEY_EXPR} AS merchant_key, count(*) AS transactions,
        count(*) FILTER (WHERE is_fraudulent) AS flagged,
        count(*) FILTER (WHERE fraud_reason = 'HIGH_AMOUNT_THRESHOLD') AS high_amount,
        count(DISTINCT user_id) AS users,
@@ -70,7 +70,7 @@ FROM s GROUP BY 1
 # The ten busiest merchants by valid transactions.
 TOP_MERCHANTS_BY_COUNT_SQL = f"""
 WITH v AS ({_VALID}),
-m AS (SELECT {_MERCHANT_KEY} AS merchant_key, count(*) AS transactions, count(DISTINCT user_id) AS users
+m AS (SELECT {MERCHANT_KEY_EXPR} AS merchant_key, count(*) AS transactions, count(DISTINCT user_id) AS users
       FROM v GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY transactions DESC, merchant_key) AS INTEGER) AS rank,
        merchant_key, transactions, users
@@ -90,7 +90,7 @@ USER_DAILY_SPEND_SQL = f"""
 WITH v AS ({_VALID})
 SELECT user_id, CAST(epoch_ms(timestamp_ms) AS DATE) AS day, {_CURRENCY_CODE} AS currency_code,
        count(*) AS transactions, sum(amount) AS total_amount, max(amount) AS max_amount,
-       count(DISTINCT {_MERCHANT_KEY}) AS merchants
+       count(DISTINCT {MERCHANT_KEY_EXPR}) AS merchants
 FROM v GROUP BY 1, 2, 3
 """
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwire.sinks.compaction import read_merged
+
 
 def write_partitioned(df: DataFrame, path: str, partition_cols=("event_date",)) -> None:
     """Overwrite exactly the partitions present in ``df``; other partitions stay.
@@ -29,12 +31,15 @@ def write_lake_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_lake(spark: SparkSession, path: str, schema: T.StructType = None) -> DataFrame:
-    """Read the lake back with ``event_date`` as a column and the batch bookkeeping dropped."""
+    """Read the lake back with ``event_date`` as a column and the batch bookkeeping dropped.
+
+    Batches whose small files were merged are read from the merged files.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(path)
-    return df.drop("batch_id") if "batch_id" in df.columns else df
+    return read_merged(spark, path, df)[0].drop("batch_id") if "batch_id" in df.columns else df
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -50,28 +50,43 @@ def land_envelopes(spark: SparkSession, envelopes: DataFrame, folder: str, max_r
     return _stamp_in_order(spark, folder)
 
 
+def _landed_files(spark: SparkSession, folder: str):
+    """The folder's store and its data files in (task, file sequence) order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [status.getPath() for status in store.listStatus(path)]
+
+    def order(file):
+        name = file.getName()
+        return int(name.split("-")[1]), int(name.split("-c")[-1].split(".")[0])
+
+    found = [f for f in files if f.getName().startswith("part-") and f.getName().endswith(".parquet")]
+    return store, sorted(found, key=order)
+
+
 def _stamp_in_order(spark: SparkSession, folder: str) -> int:
-    """Give the data files rising modification times in (task, file sequence) order."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    names = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("part-") and name.endswith(".parquet"):
-            names.append(name)
-
-    def order(name: str):
-        task = int(name.split("-")[1])
-        seq = int(name.split("-c")[-1].split(".")[0])
-        return task, seq
-
-    names.sort(key=order)
+    """Give the data files rising modification times in arrival order."""
+    store, files = _landed_files(spark, folder)
     base = 1_000_000_000_000  # a fixed epoch-ms base keeps reruns identical
-    for i, name in enumerate(names):
-        fs.setTimes(jvm.org.apache.hadoop.fs.Path(path, name), base + i * 1000, -1)
-    return len(names)
+    for i, file in enumerate(files):
+        store.setTimes(file, base + i * 1000, -1)
+    return len(files)
+
+
+def deliver(spark: SparkSession, waiting: str, folder: str, share: float = 1.0) -> int:
+    """Move the next ``share`` of the files in ``waiting`` to ``folder``, one by one in arrival order.
+
+    A stream that reads ``folder`` meanwhile never sees a file before an
+    earlier one. Both folders are to be in one store. Returns the number of files.
+    """
+    store, files = _landed_files(spark, waiting)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store.mkdirs(to)
+    files = files[: math.ceil(len(files) * share)]
+    for file in files:
+        if not store.rename(file, to):
+            raise OSError(f"could not move {file} to {folder}")
+    return len(files)
 
 
 def envelope_stream(

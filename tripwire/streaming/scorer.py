@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tripwire.functions.time import event_time
 from tripwire.operators import contract, rules
-from tripwire.schemas import STATE_TTL_MS
+from tripwire.schemas import STATE_TTL_MS, USER_STATE
 from tripwire.sources.envelope_stream import DEFAULT_MAX_ROWS, envelope_stream, land_envelopes
 from tripwire.sources.tables import read_envelopes
 from tripwire.streaming.schemas import (
     HISTORY_OUTPUT,
     STATE_INPUT_COLUMNS,
+    STATE_INPUT_FIELDS,
     STREAM_SCORED_COLUMNS,
     USER_STREAM_STATE,
 )
 from tripwire.streaming.progress import tracked_batches
 from tripwire.streaming.state_store import prefer_rocksdb_state
-from tripwire.streaming.user_history import make_state_function
+from tripwire.streaming.user_history import SAVED_STATE, make_state_function
 from tripwire.workspace import new_run_dir
 
 # How long after a user's last arrival an expired state row may be dropped.
@@ -34,14 +36,39 @@ def accepted_stream(envelopes: DataFrame) -> DataFrame:
     return contract.accepted_feed(envelopes).withColumn("arrival_us", F.unix_micros(F.col("broker_time")))
 
 
-def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None) -> DataFrame:
+def saved_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored state table as the first rows of a stream, one for each user with a complete last point.
+
+    The stream reads the whole folder in its first micro-batch and never
+    again, so the states are put into the state store once. ``offset`` carries
+    the saved count.
+    """
+    saved = spark.readStream.schema(USER_STATE).parquet(folder).dropna(subset=["last_lat", "last_lon", "last_ts_ms"])
+    values = {
+        "partition": F.lit(SAVED_STATE),
+        "offset": F.coalesce("recent_txn_count", F.lit(0)),
+        "arrival_us": F.lit(0),
+        "timestamp_ms": F.col("last_ts_ms"),
+        "latitude": F.col("last_lat"),
+        "longitude": F.col("last_lon"),
+        "user_id": F.col("user_id"),
+    }
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in STATE_INPUT_FIELDS]
+    return saved.select(*columns, event_time("last_ts_ms").alias("broker_time"))
+
+
+def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None, saved_states: DataFrame = None) -> DataFrame:
     """Attach per-user history from the state store, then apply the Column rules.
 
     Without a ttl there is no timer: the state holds one small row per card
     holder. With a ttl, a watermark on the broker time drives event-time
     timers that remove idle users' rows. Spark drops rows behind the watermark;
-    :func:`run_to_completion` fails if that happened.
+    :func:`run_to_completion` fails if that happened. ``saved_states`` (see
+    :func:`saved_state_stream`) gives users the history of an earlier run.
     """
+    accepted = accepted.select(*STATE_INPUT_COLUMNS, "broker_time")
+    if saved_states is not None:
+        accepted = accepted.unionByName(saved_states)
     prefer_rocksdb_state(accepted.sparkSession)
     timeout = GroupStateTimeout.NoTimeout
     src = accepted
@@ -50,7 +77,7 @@ def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None) -> Data
         timeout = GroupStateTimeout.EventTimeTimeout
         src = accepted.withWatermark("broker_time", ARRIVAL_WATERMARK)
         retention = int(ttl_ms) + LATENESS_ALLOWANCE_MS
-    history = src.select(*STATE_INPUT_COLUMNS, "broker_time").groupBy("user_id").applyInPandasWithState(
+    history = src.groupBy("user_id").applyInPandasWithState(
         make_state_function(policy, ttl_ms, retention),
         outputStructType=HISTORY_OUTPUT,
         stateStructType=USER_STREAM_STATE,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions import text, time
 from tripwire.operators import history, publish
-from tripwire.schemas import ORDER_COLUMNS
+from tripwire.schemas import ORDER_COLUMNS, USER_STATE
 from tripwire.sources import envelope_stream as source
 from tripwire.sources.payloads import decode_envelopes, parsed_payload, payload_problem
 from tripwire.streaming import dedupe, job, scorer
@@ -127,3 +127,30 @@ def test_full_case_folding(spark):
 def test_times_out_of_range_are_null(spark):
     row = spark.createDataFrame([(9 * 10**18, -(9 * 10**18))], "a long, b long").select(time.event_time("a"), time.event_time("b"), time.epoch_day("a")).first()
     assert tuple(row) == (None, None, None)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("seeded", [False, True])
+def test_rows_are_shuffled_once(spark, threshold, seeded):
+    """Beside the rows themselves, only counts per user and saved states may be shuffled."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        saved = spark.createDataFrame([(1, 1.0, 2.0, 3, 4), (3, None, None, None, 0)], USER_STATE) if seeded else None
+        scored = history.with_previous(crowded(spark), saved)
+        assert scored.count() == 20_200
+        scored.collect()
+        final = scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        plan = [line for line in final.splitlines() if "Exchange hashpartitioning" in line]
+        assert sum("_chunk" in line for line in plan) <= 1 + seeded and len(plan) <= 2 + seeded, final
+        assert "Python" not in final and "InPandas" not in final
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_saved_state_of_a_crowded_card(spark):
+    """The first slice goes on from the saved point, and all slices from the saved count."""
+    saved = spark.createDataFrame([(1, 1.0, 2.0, -5, 100), (2, 3.0, 4.0, -6, 7), (3, 5.0, 6.0, 0, 1)], USER_STATE)
+    columns = ["user_id", "transaction_id", "last_ts_ms", "last_lat", "recent_txn_count"]
+    cut, whole = (sorted(map(tuple, history.with_previous(crowded(spark), saved, hot_rows=n).select(*columns).collect()), key=str) for n in (1000, 10**6))
+    assert cut == whole and {r[4] for r in cut if r[2] in (-5, -6)} == {101, 8} and max(r[4] for r in cut) == 20_100

@@ -5,31 +5,30 @@
 and a single pooled card can hold a large share of the feed. Rows are therefore
 windowed per (user, chunk): a cold user has one chunk, while a user with more
 than ``hot_rows`` rows is cut into slices of about ``hot_rows`` rows each.
-The first row of a chunk takes its previous row from a small per-chunk summary
-(last point and row count of every chunk), carried across chunks with a window
-over the summary. The summary has one row per (user, chunk), so it stays small
-whatever the skew; the list of hot users has at most rows / hot_rows entries.
+The first row of a slice takes its previous row from a summary of the slices
+before it (last point and row count). Only crowded users have such a summary,
+so it is small enough to broadcast, and all rows are shuffled once.
 
-A saved state table plugs in as chunk -1 of its user, which is how a run is
-seeded from the state an earlier run left behind.
+A saved state table plugs in before the first chunk of its user, which is how
+a run is seeded from the state an earlier run left behind.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.schemas import ORDER_COLUMNS, STATE_COLUMNS
 
 DEFAULT_HOT_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 64
-_SEED_CHUNK = -(2**62)
+_SAVED = -1  # the place of saved states, before all slices
 
 
 def _order_struct(order):
     return F.struct(*[F.col(c) for c in order])
 
 
-def assign_chunks(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_COLUMNS) -> DataFrame:
-    """Add ``_chunk``: 0 for ordinary users, slices of about ``hot_rows`` rows for users with more.
+def slice_bounds(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_COLUMNS) -> DataFrame:
+    """(user_id, _bounds) of users with more than ``hot_rows`` rows: where their slices begin, the first left out.
 
     Slices follow the full ``order``, so that rows of one time can be in
     several. Their bounds are taken from a sample of the hot users' rows, chosen
@@ -48,7 +47,7 @@ def assign_chunks(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_C
     chosen = F.pmod(F.xxhash64(*order), F.col("_n")) < SAMPLES_PER_SLICE * F.col("_slices")
     sample = df.select("user_id", *order).join(F.broadcast(hot), "user_id").filter(chosen)
     sample = sample.select("user_id", "_slices", row.alias("_row")).distinct()
-    bounds = sample.groupBy("user_id").agg(
+    return sample.groupBy("user_id").agg(
         F.sort_array(F.collect_list("_row")).alias("_sample"), F.first("_slices").alias("_slices")
     ).select(
         "user_id",
@@ -57,157 +56,122 @@ def assign_chunks(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_C
             lambda i: F.get("_sample", F.floor(i * F.size("_sample") / F.col("_slices")).cast("int")),
         ).alias("_bounds"),
     )
-    passed = F.size(F.filter("_bounds", lambda b: b <= row)).cast("bigint")
+
+
+def _in_slices(df: DataFrame, bounds: DataFrame, order, how: str) -> DataFrame:
+    passed = F.size(F.filter("_bounds", lambda b: b <= _order_struct(order))).cast("bigint")
     return (
-        df.join(F.broadcast(bounds), "user_id", "left")
+        df.join(F.broadcast(bounds), "user_id", how)
         .withColumn("_chunk", F.when(F.col("_bounds").isNull(), F.lit(0).cast("bigint")).otherwise(passed))
         .drop("_bounds")
     )
 
 
-def _seed_summary(seed: DataFrame, carry=(), schema=None) -> DataFrame:
-    complete = (
-        F.col("last_lat").isNotNull() & F.col("last_lon").isNotNull() & F.col("last_ts_ms").isNotNull()
+def assign_chunks(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_COLUMNS) -> DataFrame:
+    """Add ``_chunk``: 0 for ordinary users, slices of about ``hot_rows`` rows for users with more."""
+    return _in_slices(df, slice_bounds(df, hot_rows, order), order, "left")
+
+
+def _point(carry=()) -> Column:
+    """The part of a row that the next row of its user needs."""
+    return F.struct(
+        F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"),
+        F.col("timestamp_ms").alias("ts"),
+        *[F.col(c).alias(f"c_{c}") for c in carry],
+    )
+
+
+def _saved_points(seed: DataFrame, like: DataFrame, carry=()) -> DataFrame:
+    """(user_id, _last, _n) of a state table; an incomplete point is null. ``like`` has the ``carry`` columns."""
+    complete = F.col("last_lat").isNotNull() & F.col("last_lon").isNotNull() & F.col("last_ts_ms").isNotNull()
+    point = F.struct(
+        F.col("last_lat").alias("lat"),
+        F.col("last_lon").alias("lon"),
+        F.col("last_ts_ms").alias("ts"),
+        *[F.lit(None).cast(like.schema[c].dataType).alias(f"c_{c}") for c in carry],
     )
     return seed.select(
-        "user_id",
-        F.lit(_SEED_CHUNK).cast("bigint").alias("_chunk"),
-        F.when(
-            complete,
-            F.struct(
-                F.col("last_lat").alias("lat"),
-                F.col("last_lon").alias("lon"),
-                F.col("last_ts_ms").alias("ts"),
-                *[F.lit(None).cast(schema[c].dataType).alias(f"c_{c}") for c in carry],
-            ),
-        ).alias("_last"),
-        F.coalesce(F.col("recent_txn_count"), F.lit(0)).cast("bigint").alias("_n"),
+        "user_id", F.when(complete, point).alias("_last"), F.coalesce("recent_txn_count", F.lit(0)).cast("bigint").alias("_n")
     )
 
 
 def with_previous(
-    df: DataFrame,
-    seed: DataFrame = None,
-    order=ORDER_COLUMNS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    carry=(),
-    chunk=None,
+    df: DataFrame, seed: DataFrame = None, order=ORDER_COLUMNS, hot_rows: int = DEFAULT_HOT_ROWS, carry=()
 ) -> DataFrame:
-    """See :func:`previous_and_chunk_state`; returns only the rows."""
-    return previous_and_chunk_state(df, seed, order, hot_rows, carry, chunk)[0]
-
-
-def previous_and_chunk_state(
-    df: DataFrame,
-    seed: DataFrame = None,
-    order=ORDER_COLUMNS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    carry=(),
-    chunk=None,
-):
     """Attach the user's previous row and the running count.
 
     Adds ``last_lat``, ``last_lon``, ``last_ts_ms``, ``time_diff_ms`` (null when
     there is no previous row) and ``recent_txn_count`` (1-based, plus the seed's
-    count). With ``seed`` (a state table), a user's first row takes the saved
-    point as previous when all three saved values are present. Columns named
-    in ``carry`` are also taken from the previous row, as ``last_<name>``.
-
-    ``chunk`` may give an explicit chunk Column (monotone in the order, for
-    example the UTC day); otherwise hot users are split into slices.
-    Also returns the per-chunk state: for each (user, chunk) the last point
-    and time and the running count at the end of the chunk.
+    count). With ``seed`` (a state table with one row per user), a user's first
+    row takes the saved point as previous when all three saved values are
+    present. Columns named in ``carry`` are also taken from the previous row, as
+    ``last_<name>``.
     """
-    if chunk is None:
-        chunked = assign_chunks(df, hot_rows, order)
-    else:
-        chunked = df.withColumn("_chunk", chunk.cast("bigint"))
-    w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
-    rows = chunked.withColumns(
-        {
-            "_pos": F.row_number().over(w),
-            "_plat": F.lag("latitude").over(w),
-            "_plon": F.lag("longitude").over(w),
-            "_pts": F.lag("timestamp_ms").over(w),
-            **{f"_p_{c}": F.lag(c).over(w) for c in carry},
-        }
-    )
-    # The summary is aggregated from the windowed rows: they are already
-    # clustered by (user, chunk), so it needs no shuffle of its own, and the
-    # join back below reuses the same exchange.
-    summary = rows.groupBy("user_id", "_chunk").agg(
-        F.max_by(
-            F.struct(
-                F.col("latitude").alias("lat"),
-                F.col("longitude").alias("lon"),
-                F.col("timestamp_ms").alias("ts"),
-                *[F.col(c).alias(f"c_{c}") for c in carry],
-            ),
-            F.col("_pos"),
-        ).alias("_last"),
-        F.max("_pos").cast("bigint").alias("_n"),
+    bounds = slice_bounds(df, hot_rows, order)
+    slices = (
+        _in_slices(df, bounds, order, "inner")
+        .groupBy("user_id", "_chunk")
+        .agg(F.max_by(_point(carry), _order_struct(order)).alias("_last"), F.count(F.lit(1)).alias("_n"))
     )
     if seed is not None:
-        summary = summary.unionByName(_seed_summary(seed, carry, chunked.schema))
-    ws = Window.partitionBy("user_id").orderBy("_chunk")
-    carried = summary.select(
+        saved = _saved_points(seed, df, carry)
+        crowded = F.broadcast(bounds.select("user_id"))
+        slices = slices.unionByName(saved.join(crowded, "user_id", "left_semi").withColumn("_chunk", F.lit(_SAVED).cast("bigint")))
+    earlier = Window.partitionBy("user_id").orderBy("_chunk")
+    before = slices.select(
         "user_id",
         "_chunk",
-        "_last",
-        "_n",
-        F.lag("_last").over(ws).alias("_clast"),
-        F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .cast("bigint")
-        .alias("_cbase"),
+        F.lag("_last").over(earlier).alias("_before"),
+        F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_base"),
     )
-    chunk_state = carried.filter(F.col("_chunk") != F.lit(_SEED_CHUNK)).select(
-        "user_id",
-        F.col("_chunk").alias("chunk"),
-        F.col("_last.lat").alias("last_lat"),
-        F.col("_last.lon").alias("last_lon"),
-        F.col("_last.ts").alias("last_ts_ms"),
-        (F.col("_cbase") + F.col("_n")).cast("bigint").alias("recent_txn_count"),
+    if seed is None:
+        before = F.broadcast(before)
+    else:
+        # One row per user: joined by the columns that the rows are already partitioned by.
+        others = saved.join(crowded, "user_id", "left_anti")
+        before = before.unionByName(
+            others.select("user_id", F.lit(0).cast("bigint").alias("_chunk"), F.col("_last").alias("_before"), F.col("_n").alias("_base"))
+        )
+
+    w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
+    rows = _in_slices(df, bounds, order, "left").withColumns(
+        {"_pos": F.row_number().over(w), "_previous": F.lag(_point(carry)).over(w)}
+    )
+    previous = F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_previous"))
+    return (
+        rows.join(before, ["user_id", "_chunk"], "left")
+        .withColumn("_previous", previous)
+        .withColumns(
+            {
+                "last_lat": F.col("_previous.lat"),
+                "last_lon": F.col("_previous.lon"),
+                "last_ts_ms": F.col("_previous.ts"),
+                "time_diff_ms": F.col("timestamp_ms") - F.col("_previous.ts"),
+                "recent_txn_count": (F.coalesce("_base", F.lit(0)) + F.col("_pos")).cast("bigint"),
+                **{f"last_{c}": F.col(f"_previous.c_{c}") for c in carry},
+            }
+        )
+        .drop("_previous", "_before", "_base")
     )
-    carried = carried.drop("_last", "_n")
-    out = rows.join(carried, ["user_id", "_chunk"], "left")
-    first = F.col("_pos") == 1
-    last_ts = F.when(first, F.col("_clast.ts")).otherwise(F.col("_pts"))
-    out = out.withColumns(
-        {
-            "last_lat": F.when(first, F.col("_clast.lat")).otherwise(F.col("_plat")),
-            "last_lon": F.when(first, F.col("_clast.lon")).otherwise(F.col("_plon")),
-            "last_ts_ms": last_ts,
-            "time_diff_ms": F.col("timestamp_ms") - last_ts,
-            "recent_txn_count": (F.col("_cbase") + F.col("_pos")).cast("bigint"),
-            **{
-                f"last_{c}": F.when(first, F.col(f"_clast.c_{c}")).otherwise(F.col(f"_p_{c}"))
-                for c in carry
-            },
-        }
-    ).drop("_plat", "_plon", "_pts", "_clast", "_cbase", *[f"_p_{c}" for c in carry])
-    return out, chunk_state
 
 
 def with_prior_max(df: DataFrame, value: str, order, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add ``_prior_max``: the largest ``value`` among the user's earlier rows in ``order``.
 
-    Uses the same chunking as :func:`with_previous`.
+    Uses the same slices as :func:`with_previous`.
     """
-    chunked = assign_chunks(df, hot_rows, order)
-    w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
-    rows = chunked.withColumns(
-        {
-            "_pos": F.row_number().over(w),
-            "_inmax": F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-        }
-    )
-    summary = rows.groupBy("user_id", "_chunk").agg(F.max(value).alias("_cmax"), F.max("_pos").alias("_n"))
-    ws = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select("user_id", "_chunk", F.max("_cmax").over(ws).alias("_carry"))
+    bounds = slice_bounds(df, hot_rows, order)
+    slices = _in_slices(df, bounds, order, "inner").groupBy("user_id", "_chunk").agg(F.max(value).alias("_max"))
+    earlier = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = slices.select("user_id", "_chunk", F.max("_max").over(earlier).alias("_carry"))
+    w = Window.partitionBy("user_id", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.join(carried, ["user_id", "_chunk"], "left")
-        .withColumn("_prior_max", F.greatest(F.col("_inmax"), F.col("_carry")))
-        .drop("_inmax", "_carry", "_chunk", "_pos")
+        _in_slices(df, bounds, order, "left")
+        .withColumn("_inside", F.max(value).over(w))
+        .join(F.broadcast(before), ["user_id", "_chunk"], "left")
+        .withColumn("_prior_max", F.greatest("_inside", "_carry"))
+        .drop("_inside", "_carry", "_chunk")
     )
 
 
@@ -268,6 +232,26 @@ def state_snapshot(txns: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
     ).select("user_id", "_s.*", "recent_txn_count")
 
 
+def states_by_day(txns: DataFrame, seed: DataFrame, day: Column, order=ORDER_COLUMNS) -> DataFrame:
+    """Each user's state at the end of every ``day`` with rows, as ``day`` and the state columns; counts go on from the seed's.
+
+    ``day`` must not decrease along ``order``. Rows are reduced to one for
+    each user and day before the shuffle.
+    """
+    daily = txns.groupBy("user_id", day.alias("day")).agg(
+        F.max_by(_point(), _order_struct(order)).alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    so_far = F.sum("_n").over(Window.partitionBy("user_id").orderBy("day"))
+    return daily.join(seed.select("user_id", F.col("recent_txn_count").alias("_saved")), "user_id", "left").select(
+        "day",
+        "user_id",
+        F.col("_last.lat").alias("last_lat"),
+        F.col("_last.lon").alias("last_lon"),
+        F.col("_last.ts").alias("last_ts_ms"),
+        (so_far + F.coalesce("_saved", F.lit(0))).cast("bigint").alias("recent_txn_count"),
+    )
+
+
 def advance_state(old: DataFrame, batch_state: DataFrame) -> DataFrame:
     """State after a batch: batch users take the batch's last point and the summed count;
     users absent from the batch keep their old row unchanged.

@@ -60,12 +60,6 @@ def score_against_snapshot(spark: SparkSession, data_dir: str, now_ms=None) -> D
     return rules.score(pairs).select(*SCORED_COLUMNS)
 
 
-def score_with_seed(txns: DataFrame, seed: DataFrame, chunk=None, hot_rows=HOT_ROWS):
-    """Score ``txns`` seeded by a state table. Returns (scored rows, per-chunk end state)."""
-    rows, chunk_state = history.previous_and_chunk_state(txns, seed=seed, chunk=chunk, hot_rows=hot_rows)
-    return rules.score(rows), chunk_state
-
-
 def incremental_score_with_state(
     spark: SparkSession, data_dir: str, now_ms=None, state_out=None, hot_rows=HOT_ROWS
 ) -> DataFrame:
@@ -77,19 +71,21 @@ def incremental_score_with_state(
     """
     seed = read_user_state(spark, data_dir)
     valid = valid_input(spark, data_dir, now_ms)
-    scored, _ = score_with_seed(valid, seed, hot_rows=hot_rows)
+    scored = rules.score(history.with_previous(valid, seed, hot_rows=hot_rows))
     new_state = history.advance_state(seed, history.state_snapshot(valid))
     write_table(new_state.select(*STATE_COLUMNS), state_out or new_run_dir(spark, "user_state"))
     return scored.select(*SCORED_COLUMNS, "recent_txn_count")
 
 
-def daily_state_rollforward(spark: SparkSession, data_dir: str, now_ms=None, out_dir=None) -> DataFrame:
+def daily_state_rollforward(
+    spark: SparkSession, data_dir: str, now_ms=None, out_dir=None, hot_rows=HOT_ROWS
+) -> DataFrame:
     """Score the landed rows one UTC day at a time, each day seeded by the state the day before left.
 
-    Days are the chunks of the per-user history: the first row of a user's day
-    takes its previous point from the user's state at the end of the latest
-    earlier day (or the saved state), exactly as a chain of daily runs would,
-    but all days are scored in one distributed pass. The state after every
+    The first row of a user's day takes its previous point from the user's state
+    at the end of the latest earlier day (or the saved state). That point is the
+    user's row before it in time, so all days are scored in one distributed
+    pass, with crowded cards cut as everywhere. The state after every
     day is written to ``<out>/state_by_day`` partitioned by day, holding the
     users active that day (an idle user's state is its row of the latest
     earlier day, or the seed); the final state goes to ``<out>/state``.
@@ -97,12 +93,9 @@ def daily_state_rollforward(spark: SparkSession, data_dir: str, now_ms=None, out
     out = out_dir or new_run_dir(spark, "rollforward")
     seed = read_user_state(spark, data_dir)
     valid = valid_input(spark, data_dir, now_ms)
-    day_number = F.floor(F.col("timestamp_ms") / F.lit(MS_PER_DAY))
-    scored, day_state = score_with_seed(valid, seed, chunk=day_number)
+    scored = rules.score(history.with_previous(valid, seed, hot_rows=hot_rows))
     write_partitioned(
-        day_state.withColumn("day", F.date_from_unix_date(F.col("chunk").cast("int"))).drop("chunk"),
-        os.path.join(out, "state_by_day"),
-        ("day",),
+        history.states_by_day(valid, seed, epoch_day("timestamp_ms")), os.path.join(out, "state_by_day"), ("day",)
     )
     final = history.advance_state(seed, history.state_snapshot(valid))
     write_table(final.select(*STATE_COLUMNS), os.path.join(out, "state"))

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import txns
-from tripwire.operators.contract import validate_feed, validate_landed
+from tripwire.operators import history
+from tripwire.operators.contract import valid_transactions, validate_feed, validate_landed
 from tripwire.schemas import AMOUNT_MESSAGE, ENVELOPE, LATITUDE_MESSAGE, LONGITUDE_MESSAGE
 from tripwire.sources.payloads import decode_envelopes
 
@@ -52,6 +53,15 @@ def test_generated_ids_are_unique_and_stable(spark):
     first = sorted(r["transaction_id"] for r in validate_landed(txns(spark, rows), NOW).collect())
     again = sorted(r["transaction_id"] for r in validate_landed(txns(spark, rows), NOW).collect())
     assert len(set(first)) == 3 and first == again
+    other = validate_landed(txns(spark, [(None, 9, 6.0, "USD", 10, "m", 1.0, 1.0)]), NOW).first()["transaction_id"]
+    assert other not in first
+
+
+def test_rows_without_an_id_are_last_of_their_time(spark):
+    """Among themselves they follow their content, whatever ids they get; also when there are more than nine."""
+    rows = [(None, 9, float(a), "USD", 10, "m", float(a), 1.0) for a in range(12, 0, -1)] + [("zz", 9, 99.0, "USD", 10, "m", 50.0, 1.0), ("a", 9, 98.0, "EUR", 10, "m", 50.0, 1.0)]
+    scored = history.with_previous(valid_transactions(txns(spark, rows), NOW)).orderBy("recent_txn_count").collect()
+    assert [r["amount"] for r in scored] == [98.0, 99.0, *map(float, range(1, 13))]
 
 
 def _envelopes(spark, values):

@@ -16,6 +16,7 @@ from tripwire.schemas import (
     AMOUNT_MESSAGE,
     CORRUPT_MESSAGE,
     DEFAULT_CURRENCY,
+    ID_GENERATED,
     LATITUDE_MESSAGE,
     LONGITUDE_MESSAGE,
     REQUIRED_FIELDS,
@@ -160,9 +161,10 @@ def fill_landed_defaults(txns: DataFrame, now_ms: int) -> DataFrame:
     """Defaults for typed, landed transaction rows.
 
     A null currency becomes USD and a null time the run clock ``now_ms``. A null
-    id becomes ``gen-<user>-<time>-<n>``, n numbering identical
-    (user, time) rows without an id in a fixed content order; the id is
-    therefore stable when a task or the job is rerun.
+    id becomes ``gen-<user>-<time>-<n>-<digest>`` and is marked in ``id_generated``.
+    n numbers the user's rows of that time without an id by their content, so
+    that generated ids follow the content in any order; the digest of the
+    content keeps ids of different batches apart. A rerun gives the same ids.
     """
     filled = txns.withColumns(
         {
@@ -170,9 +172,13 @@ def fill_landed_defaults(txns: DataFrame, now_ms: int) -> DataFrame:
             "timestamp_ms": F.coalesce(F.col("timestamp_ms"), F.lit(int(now_ms)).cast("bigint")),
         }
     )
-    missing = filled.filter(F.col("transaction_id").isNull())
+    content = F.concat_ws(
+        "|", "merchant_id", "currency", F.floor(F.col("amount") * 100), F.floor(F.col("latitude") * 1e6), F.floor(F.col("longitude") * 1e6)
+    )
+    missing = filled.filter(F.col("transaction_id").isNull()).withColumn("_digest", F.left(F.md5(content), F.lit(12)))
     present = filled.filter(F.col("transaction_id").isNotNull())
-    w = Window.partitionBy("user_id", "timestamp_ms").orderBy(
+    # Rows without a user are rejected; numbered by content, they don't meet in one task.
+    w = Window.partitionBy("user_id", "timestamp_ms", F.when(F.col("user_id").isNull(), F.col("_digest"))).orderBy(
         "amount", "latitude", "longitude", "merchant_id", "currency"
     )
     generated = missing.withColumn(
@@ -182,10 +188,13 @@ def fill_landed_defaults(txns: DataFrame, now_ms: int) -> DataFrame:
             F.lit("gen"),
             F.coalesce(F.col("user_id").cast("string"), F.lit("")),
             F.col("timestamp_ms").cast("string"),
-            F.row_number().over(w).cast("string"),
+            F.lpad(F.row_number().over(w).cast("string"), 10, "0"),
+            F.col("_digest"),
         ),
-    ).select(*TXN_FIELDS)
-    return present.select(*TXN_FIELDS).unionByName(generated)
+    )
+    return present.select(*TXN_FIELDS, F.lit(False).alias(ID_GENERATED)).unionByName(
+        generated.select(*TXN_FIELDS, F.lit(True).alias(ID_GENERATED))
+    )
 
 
 def landed_violations() -> Column:
@@ -209,5 +218,5 @@ def validate_landed(txns: DataFrame, now_ms: int) -> DataFrame:
 
 
 def valid_transactions(txns: DataFrame, now_ms: int) -> DataFrame:
-    """Accepted landed rows with defaults: the input of batch scoring."""
-    return validate_landed(txns, now_ms).filter("accepted").select(*TXN_FIELDS)
+    """Accepted landed rows with defaults and ``id_generated``: the input of batch scoring."""
+    return validate_landed(txns, now_ms).filter("accepted").select(*TXN_FIELDS, ID_GENERATED)

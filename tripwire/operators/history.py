@@ -16,7 +16,7 @@ a run is seeded from the state an earlier run left behind.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.schemas import ORDER_COLUMNS, STATE_COLUMNS
+from tripwire.schemas import ID_GENERATED, ORDER_COLUMNS, STATE_COLUMNS
 
 DEFAULT_HOT_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 64
@@ -27,6 +27,11 @@ def _order_struct(order):
     return F.struct(*[F.col(c) for c in order])
 
 
+def _marked(df: DataFrame) -> DataFrame:
+    """Rows that don't say whether their id was generated came with it."""
+    return df if ID_GENERATED in df.columns else df.withColumn(ID_GENERATED, F.lit(False))
+
+
 def slice_bounds(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_COLUMNS) -> DataFrame:
     """(user_id, _bounds) of users with more than ``hot_rows`` rows: where their slices begin, the first left out.
 
@@ -69,6 +74,7 @@ def _in_slices(df: DataFrame, bounds: DataFrame, order, how: str) -> DataFrame:
 
 def assign_chunks(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_COLUMNS) -> DataFrame:
     """Add ``_chunk``: 0 for ordinary users, slices of about ``hot_rows`` rows for users with more."""
+    df = _marked(df)
     return _in_slices(df, slice_bounds(df, hot_rows, order), order, "left")
 
 
@@ -108,6 +114,7 @@ def with_previous(
     present. Columns named in ``carry`` are also taken from the previous row, as
     ``last_<name>``.
     """
+    df = _marked(df)
     bounds = slice_bounds(df, hot_rows, order)
     slices = (
         _in_slices(df, bounds, order, "inner")
@@ -161,6 +168,7 @@ def with_prior_max(df: DataFrame, value: str, order, hot_rows: int = DEFAULT_HOT
 
     Uses the same slices as :func:`with_previous`.
     """
+    df = _marked(df)
     bounds = slice_bounds(df, hot_rows, order)
     slices = _in_slices(df, bounds, order, "inner").groupBy("user_id", "_chunk").agg(F.max(value).alias("_max"))
     earlier = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -219,7 +227,7 @@ def state_snapshot(txns: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
     A plain aggregation: partial aggregates combine map-side, so a hot user
     costs one small record per task.
     """
-    return txns.groupBy("user_id").agg(
+    return _marked(txns).groupBy("user_id").agg(
         F.max_by(
             F.struct(
                 F.col("latitude").alias("last_lat"),
@@ -238,7 +246,7 @@ def states_by_day(txns: DataFrame, seed: DataFrame, day: Column, order=ORDER_COL
     ``day`` must not decrease along ``order``. Rows are reduced to one for
     each user and day before the shuffle.
     """
-    daily = txns.groupBy("user_id", day.alias("day")).agg(
+    daily = _marked(txns).groupBy("user_id", day.alias("day")).agg(
         F.max_by(_point(), _order_struct(order)).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
     so_far = F.sum("_n").over(Window.partitionBy("user_id").orderBy("day"))

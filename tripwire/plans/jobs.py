@@ -16,7 +16,7 @@ from tripwire.operators.contract import validate_landed
 from tripwire.operators.outputs import alert_records, enrich, lake_rows
 from tripwire.operators.publish import keyed_messages, publish
 from tripwire.plans.scoring import score_transactions
-from tripwire.schemas import ALERT_COLUMNS, DEFAULT_TOPIC, ORDER_COLUMNS, SCORED_COLUMNS, TXN_FIELDS
+from tripwire.schemas import ALERT_COLUMNS, CONTENT_ORDER, DEFAULT_TOPIC, SCORED_COLUMNS, TXN_FIELDS
 from tripwire.sinks.keyed import read_keyed, write_keyed_batch
 from tripwire.sinks.lake import read_lake, write_lake_batch, write_partitioned, write_table
 from tripwire.sources.tables import read_transactions
@@ -40,7 +40,7 @@ def publish_transactions(
     return publish(spark, messages, os.path.join(out, "messages"), kafka_options)
 
 
-def latest_flag_per_transaction(scored: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
+def latest_flag_per_transaction(scored: DataFrame, order=CONTENT_ORDER) -> DataFrame:
     """One row per flagged transaction id: its last flagged row in ``order``."""
     flagged = scored.filter(F.col("is_fraudulent"))
     cols = [c for c in flagged.columns if c != "transaction_id"]
@@ -65,7 +65,7 @@ def batch_score_backfill(spark: SparkSession, data_dir: str, now_ms=None, out_di
     out = out_dir or new_run_dir(spark, "backfill")
     checked = validate_landed(raw, now)
     write_table(checked.filter(~F.col("accepted")).select(*TXN_FIELDS, "violations"), os.path.join(out, "quarantine"))
-    scored = rules.score(history.with_previous(checked.filter("accepted").select(*TXN_FIELDS)))
+    scored = rules.score(history.with_previous(checked.filter("accepted").drop("accepted", "violations")))
     write_partitioned(lake_rows(scored), os.path.join(out, "lake"))
     # The lake is the scored record of the run; alerts are derived from it
     # rather than from a second scoring pass.

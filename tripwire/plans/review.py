@@ -11,7 +11,7 @@ from tripwire.operators.contract import validate_feed, validate_landed
 from tripwire.plans.feed import dedupe_redelivered
 from tripwire.plans.labels import latest_case_outcomes
 from tripwire.plans.scoring import scored, valid_input
-from tripwire.schemas import GUARD_MS, SCORED_COLUMNS, TXN_FIELDS
+from tripwire.schemas import GUARD_MS, ID_GENERATED, SCORED_COLUMNS, TXN_FIELDS
 from tripwire.sinks.lake import write_table
 from tripwire.sources.tables import read_transactions, spread
 from tripwire.workspace import materialize, new_run_dir, run_clock
@@ -160,9 +160,11 @@ def score_full_card_history(
     )
     both = (
         messages.filter("accepted")
-        .select(*TXN_FIELDS, F.lit(True).alias("in_feed"))
-        .unionByName(landed.filter("accepted").select(*TXN_FIELDS, F.lit(False).alias("in_feed")))
+        .select(*TXN_FIELDS, F.lit(False).alias(ID_GENERATED), F.lit(True).alias("in_feed"))
+        .unionByName(landed.filter("accepted").select(*TXN_FIELDS, ID_GENERATED, F.lit(False).alias("in_feed")))
         .groupBy(*TXN_FIELDS)
-        .agg(F.max("in_feed").alias("in_feed"), F.max(~F.col("in_feed")).alias("in_files"))
+        .agg(
+            F.max(ID_GENERATED).alias(ID_GENERATED), F.max("in_feed").alias("in_feed"), F.max(~F.col("in_feed")).alias("in_files")
+        )
     )
     return rules.score(history.with_previous(both, hot_rows=hot_rows)).select(*SCORED_COLUMNS, "in_feed", "in_files")

@@ -6,6 +6,9 @@ results with the Spark jobs. The run clock defaults to the latest landed
 swipe time, as it does in the jobs.
 """
 
+# Whether a row came without an id; such rows are last of their time.
+GENERATED_SQL = "transaction_id LIKE 'gen-%'"
+
 # Valid landed transactions with defaults; ids generated as the job does.
 VALID_TRANSACTIONS_SQL = """
 WITH clock AS (SELECT max(timestamp_ms) AS now_ms FROM card_txns),
@@ -18,9 +21,12 @@ filled AS (
 ided AS (
   SELECT coalesce(transaction_id,
            'gen-' || coalesce(CAST(user_id AS VARCHAR), '') || '-' || CAST(timestamp_ms AS VARCHAR) || '-' ||
-           CAST(row_number() OVER (PARTITION BY user_id, timestamp_ms, transaction_id IS NULL
+           lpad(CAST(row_number() OVER (PARTITION BY user_id, timestamp_ms, transaction_id IS NULL
                  ORDER BY amount NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST,
-                          merchant_id NULLS FIRST, currency NULLS FIRST) AS VARCHAR)) AS transaction_id,
+                          merchant_id NULLS FIRST, currency NULLS FIRST) AS VARCHAR), 10, '0') || '-' ||
+           left(md5(concat_ws('|', merchant_id, currency, TRY_CAST(floor(amount * 100) AS BIGINT),
+                              TRY_CAST(floor(latitude * 1e6) AS BIGINT), TRY_CAST(floor(longitude * 1e6) AS BIGINT))), 12)
+         ) AS transaction_id,
          user_id, amount, currency, timestamp_ms, merchant_id, latitude, longitude
   FROM filled
 )
@@ -41,7 +47,7 @@ SELECT *, timestamp_ms - last_ts_ms AS time_diff_ms FROM (
     lag(longitude) OVER w AS last_lon,
     lag(timestamp_ms) OVER w AS last_ts_ms
   FROM v
-  WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, transaction_id, amount, latitude, longitude, merchant_id)
+  WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency)
 )
 """
 
@@ -82,7 +88,7 @@ RUNNING_TXN_COUNT_SQL = f"""
 WITH v AS ({VALID_TRANSACTIONS_SQL})
 SELECT transaction_id, user_id, timestamp_ms,
        row_number() OVER (PARTITION BY user_id
-                          ORDER BY timestamp_ms, transaction_id, amount, latitude, longitude, merchant_id) AS recent_txn_count
+                          ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency) AS recent_txn_count
 FROM v
 """
 
@@ -137,7 +143,7 @@ SELECT *, timestamp_ms - last_ts_ms AS time_diff_ms FROM (
     lag(latitude) OVER w AS last_lat, lag(longitude) OVER w AS last_lon, lag(timestamp_ms) OVER w AS last_ts_ms,
     lag(transaction_id) OVER w AS last_id, lag(merchant_id) OVER w AS last_merchant, lag(amount) OVER w AS last_amount
   FROM v
-  WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, transaction_id, amount, latitude, longitude, merchant_id)
+  WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency)
 )
 """
 
@@ -230,9 +236,9 @@ WITH p AS ({PREVIOUS_TRANSACTION_SQL}),
 n AS (SELECT *, row_number() OVER w AS pos,
              time_diff_ms IS NOT NULL AND time_diff_ms > 21600000 AS expired
       FROM p
-      WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, transaction_id, amount, latitude, longitude, merchant_id)),
+      WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency)),
 m AS (SELECT *, max(CASE WHEN expired OR last_ts_ms IS NULL THEN pos END) OVER (
-               PARTITION BY user_id ORDER BY timestamp_ms, transaction_id, amount, latitude, longitude, merchant_id
+               PARTITION BY user_id ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency
                ROWS UNBOUNDED PRECEDING) AS restart_pos
       FROM n),
 e AS (SELECT transaction_id, user_id, amount, currency, timestamp_ms, merchant_id, latitude, longitude,

@@ -105,7 +105,10 @@ DEFAULT_CURRENCY = "USD"
 DEFAULT_TOPIC = "card.txn.v1"
 CLEAN_TOPIC = "card.txn.clean"
 
-# Per-user order of transactions for batch scoring.
-ORDER_COLUMNS = ["timestamp_ms", "transaction_id", "amount", "latitude", "longitude", "merchant_id"]
+# Order of rows that share a transaction id.
+CONTENT_ORDER = ["timestamp_ms", "transaction_id", "amount", "latitude", "longitude", "merchant_id", "currency"]
+# Per-user order of transactions for batch scoring: rows that came without an id are last of their time.
+ID_GENERATED = "id_generated"
+ORDER_COLUMNS = ["timestamp_ms", ID_GENERATED, *CONTENT_ORDER[1:]]
 # Arrival order of envelopes on the feed.
 ARRIVAL_COLUMNS = ["timestamp", "partition", "offset"]

@@ -125,6 +125,21 @@ def test_benchmark_items_are_found(spark):
     assert decontaminate.find_leaks(rows.limit(0), benchmark).count() == 0
 
 
+def test_copies_of_short_and_long_benchmark_items_are_found(spark):
+    rng = random.Random(7)
+    vocabulary = [f"term{i}" for i in range(5000)]
+    sizes = [1, 2, 5, 8, 9, 12, 13, 20, 64, 65, 200, 1000]
+    items = [(n, " ".join(rng.sample(vocabulary, n))) for n in sizes]
+    others = [w for w in vocabulary if w not in {items[0][1], *items[1][1].split()}]
+    docs = [(n, " ".join([*rng.choices(others, k=rng.randrange(90, 120)), item, *rng.choices(others, k=100)])) for n, item in items]
+    docs += [(2000 + i, " ".join(rng.choices(others, k=300))) for i in range(100)]
+    rows = spark.createDataFrame(docs, "doc_id int, text string")
+    benchmark = spark.createDataFrame([*items, (5000, items[2][1])], "item_id int, text string")
+    found = sorted((r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(rows, benchmark).collect())
+    assert [x for x in found if x[1] > 2] == sorted([(n, n) for n in sizes if n > 2] + [(5, 5000)])
+    assert {(1, 1), (2, 2)} <= set(found)
+
+
 def test_licences_on_unseen_wordings(spark):
     rng = random.Random(8)
     plain = ["\n".join(" ".join(rng.choices(["the", "of", "version", "license", "tree", "runs", "under", "blue", "work"], k=9)) for _ in range(20)) for _ in range(60)]

@@ -140,6 +140,15 @@ def test_copies_of_short_and_long_benchmark_items_are_found(spark):
     assert {(1, 1), (2, 2)} <= set(found)
 
 
+def test_benchmark_item_after_a_repeated_word_of_it(spark):
+    item = [f"item{i}" for i in range(20)]
+    text = " ".join([item[0]] * 40 + [f"other{i}" for i in range(30)] + item + [f"more{i}" for i in range(60)])
+    docs = spark.createDataFrame([(1, text), (2, " ".join([item[0]] * 200))], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert [(r["doc_id"], r["common_share"]) for r in found] == [(1, 1.0)] and found[0]["cosine"] < 1.001
+
+
 def test_licences_on_unseen_wordings(spark):
     rng = random.Random(8)
     plain = ["\n".join(" ".join(rng.choices(["the", "of", "version", "license", "tree", "runs", "under", "blue", "work"], k=9)) for _ in range(20)) for _ in range(60)]

@@ -32,6 +32,7 @@ SHORT = 8  # items of up to so many terms are compared with every window of thei
 LEAST_COSINE = 0.5
 RANK = 1024
 PASSAGES_AT_ONCE = 512  # half the rank, as parts are uneven and no passage may be lost in the latent space
+WINDOWS_AT_ONCE = 1 << 14
 SURE, LIKELY, ANSWERED = 0.8, 0.5, 0.8
 
 
@@ -181,6 +182,24 @@ def common_share(item: list[int], terms: list[int]) -> float:
     return (len(item) - row.bit_count()) / len(item)
 
 
+def _squared_norms(slots: np.ndarray, start: np.ndarray, end: np.ndarray, width: int, index: Index, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared length of each window's vector, and of its part in terms that items have. A repeated term is one dimension, with the sum of its weights."""
+    norm, known = np.zeros(len(start)), np.zeros(len(start))
+    for begin in range(0, len(start), WINDOWS_AT_ONCE):
+        some = slice(begin, begin + WINDOWS_AT_ONCE)
+        at = start[some, None] + np.arange(width)
+        slot = np.where(at < end[some, None], slots[np.minimum(at, len(slots) - 1)], -1)
+        slot.sort(axis=1)
+        new = np.ones(slot.shape, bool)
+        new[:, 1:] = slot[:, 1:] != slot[:, :-1]
+        first = np.flatnonzero(new)
+        term = slot.ravel()[first]
+        squared = np.where(term >= 0, np.diff(np.append(first, slot.size)) * weights[term], 0) ** 2
+        norm[some] = np.bincount(first // width, squared, len(slot))
+        known[some] = np.bincount(first // width, np.where(index.place[term] >= 0, squared, 0), len(slot))
+    return norm, known
+
+
 def _candidates(words: Words, terms: np.ndarray, index: Index, weights: np.ndarray) -> dict[tuple[int, int], list[tuple[float, int, int]]]:
     """By row and item, (cosine, first term, length) of every window that is like a passage of the item."""
     slots = _slots(terms)
@@ -194,8 +213,7 @@ def _candidates(words: Words, terms: np.ndarray, index: Index, weights: np.ndarr
         row = np.repeat(np.arange(len(n)), windows)
         start = words.first[row] + (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)) * stride
         end = np.minimum(start + width, words.first[row + 1])
-        total, shared = (np.append(0, np.cumsum(x)) for x in (weight**2, np.where(index.place[slots] >= 0, weight**2, 0)))
-        norm, known = total[end] - total[start], shared[end] - shared[start]
+        norm, known = _squared_norms(slots, start, end, width, index, weights)
         near = np.flatnonzero((known >= LEAST_COSINE**2 * norm) & (norm > 0))
         for some in np.array_split(near, len(near) // 2048 + 1):
             vector = np.zeros((len(some), index.basis.shape[1]), np.float32)

@@ -4,8 +4,9 @@ Every run of key characters is scanned by a window that slides one character
 at a time. The window's Shannon entropy is kept up to date from counts: a
 character enters, one leaves, and only their two terms change. Windows above
 the limit of their character class (hexadecimal digits alone reach at most 4
-bits) mark the run as random. Runs on the allow list, such as version-4 UUIDs
-and plain words, are passed over; known formats are reported in any case.
+bits) mark the run as random; a key after a name and ``=`` is so judged by its
+own class. What the allow list matches, such as UUIDs, is cut out of the run,
+and the rest is scanned; known formats are reported in any case.
 """
 
 from __future__ import annotations
@@ -23,15 +24,15 @@ NAMES = ("password", "passwd", "secret", "token", "api_?key")
 KINDS = ("assign", "access", "hex", "random")
 
 WINDOW = 20
+RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 #: By character class: what a window of random characters nearly always exceeds and words or numbers don't.
-CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[A-Z2-7]+"), 3.5), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.75))
-#: Strings that look random but aren't secret, and strings without digits or without letters.
-ALLOWED = (
-    re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"),
-    re.compile(r"[^0-9]*"),
-    re.compile(r"[^A-Za-z]*"),
-    re.compile(r"(?i).*example.*"),
+CLASSES = ((re.compile(rf"[0-9a-fA-F]{{{WINDOW},}}"), 3.0), (re.compile(rf"[A-Z2-7]{{{WINDOW},}}"), 3.5), (RUN, 3.75))
+#: Parts of runs that look random but aren't secret: UUIDs, sample keys of documentation, and words with "example".
+ALLOWED = re.compile(
+    r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}(?![0-9A-Za-z])"
+    r"|(?<![0-9A-Za-z+/])[0-9A-Za-z+/]{30}EXAMPLEKEY(?![0-9A-Za-z+/])|(?<![0-9A-Za-z])[0-9A-Za-z]*(?i:example)[0-9A-Za-z]*"
 )
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
 
 def either_case(pattern: str) -> str:
@@ -43,7 +44,6 @@ ASSIGN = re.compile("(" + "|".join(map(either_case, NAMES)) + r""")["']?\x20*[:=
 HINTS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 
 _TERM = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
@@ -66,6 +66,14 @@ def highest_entropy(run: str, window: int = WINDOW) -> float:
     return log2(window) - least / window if len(run) >= window else 0.0
 
 
+def is_random(part: str) -> bool:
+    """Whether a window exceeds the limit of a class that all its characters have. Strings without digits or without letters are words and numbers."""
+    return any(
+        DIGIT.search(m[0]) and LETTER.search(m[0]) and highest_entropy(m[0]) >= limit
+        for kind, limit in CLASSES for m in kind.finditer(part)
+    )
+
+
 def secrets_in(text: str) -> list[tuple[int, int, str]]:
     """(start, kind's place in KINDS, end) of each secret, sorted."""
     found = []
@@ -76,10 +84,11 @@ def secrets_in(text: str) -> list[tuple[int, int, str]]:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in RUN.finditer(text):
-        if not any(x.fullmatch(m[0]) for x in ALLOWED):
-            limit = next(limit for kind, limit in CLASSES if kind.fullmatch(m[0]))
-            if highest_entropy(m[0]) >= limit:
-                found.append((m.start(), 3, m.end()))
+        begin = m.start()
+        for start, end in [*(x.span() for x in ALLOWED.finditer(text, *m.span())), (m.end(), m.end())]:
+            if start - begin >= WINDOW and is_random(text[begin:start]):
+                found.append((begin, 3, start))
+            begin = end
     return sorted(found)
 
 

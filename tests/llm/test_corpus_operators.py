@@ -158,6 +158,15 @@ def test_licences_on_unseen_wordings(spark):
     assert {(r["doc_id"], r["family"], r["line"]) for r in found if r["family"] != "unknown"} == {(100 + i, f, 21) for i, f in enumerate(notices)}
 
 
+def test_licence_notice_that_many_documents_carry(spark):
+    rng = random.Random(10)
+    words = [f"word{i}" for i in range(300)] + ["the", "of", "under", "license", "released"] * 10
+    plain = ["\n".join(" ".join(rng.choices(words, k=9)) for _ in range(5)) for _ in range(300)]
+    docs = [(i, x + ("\nReleased under the MIT License." if i % 3 == 0 else "")) for i, x in enumerate(plain)]
+    found = licences.find_licences(spark.createDataFrame(docs, "doc_id int, text string")).where("family = 'MIT'").collect()
+    assert sorted((r["doc_id"], r["line"]) for r in found) == [(i, 5) for i in range(0, 300, 3)]
+
+
 def test_pipeline_stages(spark, odd):
     docs = queries.table(spark, odd, "documents")
     before = docs.count()

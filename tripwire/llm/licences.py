@@ -1,15 +1,16 @@
 """Licence notices in documents, by a classifier of paragraphs.
 
 A multinomial logistic regression over word pairs and single words scores every
-paragraph (line) for each licence family and for plain text. It is trained on
-variants of known notices and on paragraphs of the corpus itself. Held-out
-paragraphs calibrate how sure it must be. A prediction stands once the
+paragraph (line) for each licence family and for plain text. It is trained on variants of
+known notices and on paragraphs of the corpus itself, without those that have
+most of a notice. Held-out paragraphs calibrate how sure it must be. A prediction stands once the
 paragraph also has most of the word pairs of one of the family's notices; a
 paragraph that reads like a notice but matches no family is ``unknown``.
 """
 
 from __future__ import annotations
 
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,10 +83,60 @@ class Classifier:
         return max((float(np.isin(pairs, own).mean()) for f, pairs in self.notices if f == family), default=0.0)
 
 
+def wrapped(terms: np.ndarray, paragraph: np.ndarray, row: np.ndarray, line: np.ndarray, features: np.ndarray, notices: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
+    """(first, last) lines, as places in row and line, that have most of a notice's word pairs together and lie next to each other."""
+    if len(terms) < 2:
+        return []
+    # Lines of one text without an empty line between them are a block; pairs may go over their ends.
+    block = np.append(0, np.cumsum((row[1:] != row[:-1]) | (line[1:] != line[:-1] + 1)))[paragraph]
+    pairs = _pair(terms[:-1], terms[1:])
+    at = np.minimum(np.searchsorted(features, pairs), len(features) - 1)
+    hit = np.flatnonzero((features[at] == pairs) & (block[1:] == block[:-1]))
+    feature, found = at[hit], set()
+    for _, own in notices:
+        least = LEAST_MATCH * len(own)
+        mine = np.isin(feature, own)
+        in_block, kinds = block[hit[mine]], feature[mine]
+        blocks, count = np.unique(np.unique(in_block * len(features) + kinds) // len(features), return_counts=True)
+        enough = np.isin(in_block, blocks[count >= least])
+        inside: deque[tuple[int, int]] = deque()
+        seen: Counter[int] = Counter()
+        before, end = -1, None  # end: until where the rest of a found notice may go
+        for place, kind, of in [*zip(hit[mine][enough].tolist(), kinds[enough].tolist(), in_block[enough].tolist(), strict=True), (len(terms), -1, -1)]:
+            if end is not None and (place > end or of != before):
+                by_line = Counter(int(paragraph[x]) for x, _ in inside if paragraph[x] == paragraph[x + 1])
+                line_of_most, most = by_line.most_common(1)[0] if by_line else (0, 0)
+                found.add((line_of_most,) * 2 if most >= least else (int(paragraph[inside[0][0]]), int(paragraph[inside[-1][0] + 1])))
+            if of != before or end is not None and place > end:
+                inside.clear()
+                seen.clear()
+                before, end = of, None
+            if end is not None and seen[kind]:
+                continue
+            inside.append((place, kind))
+            seen[kind] += 1
+            # A stretch begins as late as it can, and is no longer than twice the notice.
+            while seen[inside[0][1]] > 1 or place - inside[0][0] > 2 * len(own):
+                seen[inside.popleft()[1]] -= 1
+            different = sum(n > 0 for n in seen.values())
+            if end is None and different >= least:
+                end = place + len(own) - different + 1
+    return sorted(found)
+
+
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a * np.uint64(0x9E3779B97F4A7C15) ^ b * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(1)
 
 
+def _without_notices(texts: list[str], features: np.ndarray, notices: list[tuple[int, np.ndarray]]) -> list[str]:
+    """The lines of the texts, except those that have most of a notice, alone or with their neighbours."""
+    if not texts:
+        return []
+    terms, where, row, line = paragraphs(pa.array(texts, pa.string()))
+    own = {(int(row[i]), int(line[i])) for first, last in wrapped(terms, where, row, line, features, notices) for i in range(first, last + 1)}
+    return [x for i, text in enumerate(texts) for j, x in enumerate(text.split("\n")) if x.strip() and (i, j) not in own]
+
+
 def train(background: list[str], seed: int = 0, steps: int = 400) -> Classifier:
     """Fit on variants of the notices and on background texts; every second text calibrates instead."""
     rng = np.random.default_rng(seed)
@@ -98,8 +149,7 @@ def train(background: list[str], seed: int = 0, steps: int = 400) -> Classifier:
     notices = [(f, np.unique(np.searchsorted(features, pairs[where[same] == i]))) for i, (f, _) in enumerate(flat)]
     model = Classifier(features, np.zeros((len(features) + 1, len(families))), families, notices)
 
-    lines = [[x for x in text.split("\n") if x.strip()] for text in background]
-    plain, held = sum(lines[::2], []), sum(lines[1::2], [])
+    plain, held = (_without_notices(texts, features, notices) for texts in (background[::2], background[1::2]))
     examples = [(0, x) for x in plain]
     for family, notice in flat:
         words = notice.split()
@@ -128,10 +178,7 @@ def train(background: list[str], seed: int = 0, steps: int = 400) -> Classifier:
         terms, where, row, _ = paragraphs(pa.array(held))
         which, feature = model.found(terms, where)
         notice = 1 - model.chances(which, feature, len(row))[:, 0]
-        # The corpus has notices of its own, which aren't false alarms.
-        own = [feature[a:b] for a, b in zip(np.searchsorted(which, np.arange(len(row))), np.searchsorted(which, np.arange(len(row)), side="right"), strict=True)]
-        false = np.array([p for p, f in zip(notice, own, strict=True) if p <= 0.5 or max(model.match(f, k) for k in range(1, len(families))) < LEAST_MATCH])
-        model.sure = max(0.5, float(np.quantile(false, 1 - FALSE_ALARMS))) if len(false) else 0.5
+        model.sure = max(0.5, float(np.quantile(notice, 1 - FALSE_ALARMS))) if len(notice) else 0.5
     return model
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -167,6 +168,26 @@ def test_licence_notice_that_many_documents_carry(spark):
     assert sorted((r["doc_id"], r["line"]) for r in found) == [(i, 5) for i in range(0, 300, 3)]
 
 
+def test_wrapped_licence_notices(spark):
+    rng = random.Random(11)
+    texts = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+    }
+    words = [f"word{i}" for i in range(300)] + ["the", "of", "to", "use", "in"] * 10
+    docs, expected = [], set()
+    for i in range(120):
+        lines = [" ".join(rng.choices(words, k=9)) for _ in range(6)]
+        if i % 2:
+            family = list(texts)[i // 2 % 3]
+            lines += ["", *textwrap.wrap(texts[family], (40, 72, 76, 80)[i // 6 % 4]), "", "end of it"]
+            expected.add((i, family, 7))
+        docs.append((i, "\n".join(lines)))
+    found = licences.find_licences(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["family"], r["line"]) for r in found if r["family"] != "unknown") == sorted(expected)
+
+
 def test_pipeline_stages(spark, odd):
     docs = queries.table(spark, odd, "documents")
     before = docs.count()

@@ -1,7 +1,8 @@
 """Licence notices in documents, by a classifier of paragraphs.
 
 A multinomial logistic regression over word pairs and single words scores every
-paragraph (line) for each licence family and for plain text. It is trained on variants of
+paragraph for each licence family and for plain text. Paragraphs are lines, and
+neighbouring lines over which a notice is wrapped. It is trained on variants of
 known notices and on paragraphs of the corpus itself, without those that have
 most of a notice. Held-out paragraphs calibrate how sure it must be. A prediction stands once the
 paragraph also has most of the word pairs of one of the family's notices; a
@@ -185,6 +186,8 @@ def train(background: list[str], seed: int = 0, steps: int = 400) -> Classifier:
 def find_licences(docs: DataFrame, background_documents: int = BACKGROUND_DOCUMENTS) -> DataFrame:
     """(doc_id, line, family, chance, match) of every licence notice in the documents (doc_id, text); lines count from 0.
 
+    A notice that is wrapped over several lines is found once, at its first line.
+
     The classifier is fitted on ``background_documents`` documents, those with
     the smallest hash of id, and applied to every line of every document. Null
     and empty texts have no notice; repeated rows are found each for itself.
@@ -198,17 +201,35 @@ def find_licences(docs: DataFrame, background_documents: int = BACKGROUND_DOCUME
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             terms, where, row, line = paragraphs(block.column("text"))
+            # Wrapped notices are paragraphs of their own, after the lines.
+            spans = [x for x in wrapped(terms, where, row, line, model.features, model.notices) if x[0] < x[1]]
+            lines_only = len(row)
+            bounds = np.searchsorted(where, np.array(spans, np.int64).reshape(-1, 2) + [0, 1])
+            terms = np.concatenate([terms, *(terms[a:b] for a, b in bounds)])
+            where = np.concatenate([where, np.repeat(lines_only + np.arange(len(spans)), bounds[:, 1] - bounds[:, 0])])
+            row, line = (np.append(x, x[[a for a, _ in spans]]) if spans else x for x in (row, line))
             which, feature = model.found(terms, where)
             chance = model.chances(which, feature, len(row))
             hits = np.flatnonzero(1 - chance[:, 0] >= model.sure)
             first, last = np.searchsorted(which, hits), np.searchsorted(which, hits, side="right")
-            out: list[tuple[int, int, str, float, float]] = []
+            out: dict[int, tuple[int, int, str, float, float]] = {}
+            until: dict[str, int] = {}  # by family the last line of its wrapped notices so far
             for i, a, b in zip(hits.tolist(), first, last, strict=True):
                 family = 1 + int(np.argmax(chance[i, 1:]))
                 match = model.match(feature[a:b], family)
                 name = model.families[family] if match >= LEAST_MATCH else UNKNOWN
-                out.append((int(row[i]), int(line[i]), name, float(chance[i, family]), match))
-            rows, lines, names, chances, matches = zip(*out, strict=True) if out else ((),) * 5
+                found = int(row[i]), int(line[i]), name, float(chance[i, family]), match
+                if i < lines_only:
+                    out[i] = found
+                elif name != UNKNOWN:
+                    first, last = spans[i - lines_only]
+                    for x in range(first, last + 1):
+                        if x in out and out[x][2] in (UNKNOWN, name):
+                            del out[x]
+                    if until.get(name, -1) < first:
+                        out[i] = found
+                    until[name] = max(until.get(name, -1), last)
+            rows, lines, names, chances, matches = zip(*sorted(out.values()), strict=True) if out else ((),) * 5
             yield pa.RecordBatch.from_pydict({
                 "doc_id": block.column("doc_id").take(pa.array(rows, pa.int64())), "line": pa.array(lines, pa.int64()), "family": pa.array(names, pa.string()),
                 "chance": pa.array(chances, pa.float64()), "match": pa.array(matches, pa.float64()),

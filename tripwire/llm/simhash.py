@@ -205,7 +205,16 @@ def near_copies(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def without_copies(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id, with all columns.
 
-    Documents without an id stay; repeated rows are one document and stay together.
+    Of rows with the same id one stays, and one without an id only if no row of
+    its group has one. Different texts that share an id are judged each for itself.
     """
-    copies = near_copies(docs, max_bits).where("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Stored, so that the numbers hold.
+    rows = materialize(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    prints = materialize(docs.sparkSession, rows.select("_row", "doc_id", fingerprint("text").alias("fp")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first")
+    each = materialize(docs.sparkSession, prints.groupBy("fp").agg(first), "fingerprint-groups")
+    found = components(near_links(each, max_bits)).withColumnRenamed("node", "fp")
+    member = each.join(found, "fp", "left").select("first", F.coalesce("component", "fp").alias("component"))
+    kept = member.groupBy("component").agg(F.min("first").alias("first")).select("first._row")
+    # Hashing the numbers spares a sort of the texts.
+    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)

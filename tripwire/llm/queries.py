@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import decontaminate, licences, packing, pii, quality, secret_scan, sharding, simhash, substrings, url_filter
+from tripwire.llm import decontaminate, language_model, licences, packing, pii, quality, secret_scan, sharding, simhash, substrings, url_filter
 from tripwire.llm.url_filter import Rule
 
 SHARDS = 8
@@ -104,3 +104,15 @@ def find_licences(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words or more that an earlier one has."""
     return substrings.remove_repeats(table(spark, folder, "documents"), with_text=False)
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a language model trained on six sevenths of them, chosen by id."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2)
+    model = language_model.train(docs.where("NOT held_out"))
+    scored = docs.select("doc_id", "held_out", model.scores("text").alias("found"))
+    counts = ("n_tokens", "n_known")
+    return scored.select(
+        "doc_id", "held_out", *(f"found.{c}" for c in counts), F.lit(model.train_tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score"
+    )

@@ -34,6 +34,7 @@ RANK = 1024
 PASSAGES_AT_ONCE = 512  # half the rank, as parts are uneven and no passage may be lost in the latent space
 WINDOWS_AT_ONCE = 1 << 14
 SURE, LIKELY, ANSWERED = 0.8, 0.5, 0.8
+MOST_BROADCAST = 1_000_000  # keys of leaking texts, 8 bytes each
 
 
 def terms_of(text: pa.Array) -> tuple[Words, np.ndarray]:
@@ -278,6 +279,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns. A document without an id is kept only if its text is clean, too."""
-    leaks = find_leaks(docs, benchmark).select("doc_id").distinct().withColumnRenamed("doc_id", "_leak")
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    """The documents that contain no benchmark item, with all their columns. Each is judged by its own text, whatever its id."""
+    spark = docs.sparkSession
+    by_text = docs.where("text <> ''").select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = materialize(spark, find_leaks(by_text, benchmark).select(F.col("doc_id").alias("key")).distinct(), "leaking-texts")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("key"))
+    few = leaks.count() <= MOST_BROADCAST
+    return rows.join(F.broadcast(leaks) if few else leaks, "key", "left_anti").select("row.*")

@@ -29,7 +29,7 @@ from tripwire.workspace import materialize, new_run_dir
 
 ORDER = 2
 SHARD_NGRAMS = 1 << 20
-HELD_TOKENS = 1 << 21  # that a task counts before it hands the counts on
+HELD_TOKENS = 1 << 20  # that a task counts before it hands the counts on
 START, END = np.uint64(0), np.uint64(1)
 SCORE = "struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double>"
 
@@ -41,23 +41,26 @@ def tokens_of(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def contexts_of(token: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each token the hash of the words before it: none, one, and so on up to ``order`` - 1."""
+    """For each token the hash of the words before it: one, two, and so on up to ``order`` - 1."""
     begin = np.repeat(bounds[:-1], np.diff(bounds))
     place = np.arange(len(token))
-    out = [np.zeros(len(token), np.uint64)]
+    context, out = np.zeros(len(token), np.uint64), []
     for back in range(1, order):
         before = np.where(place - back >= begin, token[np.maximum(place - back, 0)], START)
-        out.append(mix(out[-1] * np.uint64(0x9E3779B97F4A7C15) + before + np.uint64(back)))
+        context = mix(context * np.uint64(0x9E3779B97F4A7C15) + before + np.uint64(back))
+        out.append(context)
     return out
 
 
-def ngram_key(context: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(context ^ token * np.uint64(0xC2B2AE3D27D4EB4F))
+def ngram_key(columns: list[np.ndarray]) -> np.ndarray:
+    """A hash of n-grams, given as tokens and, for more than one word, the hashes of their contexts, the longest first."""
+    token = columns[0] * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mix(columns[1] ^ token if len(columns) > 1 else token)
 
 
 def summed(columns: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """One entry for each n-gram, in order of its key: its columns (token, then contexts from the longest), its summed counts and its key."""
-    key = ngram_key(columns[1], columns[0])
+    """One entry for each n-gram, in order of its key: its columns, its summed counts and its key."""
+    key = ngram_key(columns)
     order = np.argsort(key)
     key = key[order]
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
@@ -65,14 +68,15 @@ def summed(columns: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np
     return [c[order[first]] for c in columns], sums, key[first]
 
 
-def shard_of(context: np.ndarray, token: np.ndarray, n: int, bits: int) -> np.ndarray:
-    """Where n-grams of ``n`` words are: with their context, single words by themselves."""
-    return (mix(token if n == 1 else context) >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(token), np.int64)
+def shard_of(columns: list[np.ndarray], bits: int) -> np.ndarray:
+    """Where n-grams are: with their context, single words by themselves."""
+    by = columns[min(1, len(columns) - 1)]
+    return (mix(by) >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(by), np.int64)
 
 
-def dealt(n: int, bits: int, columns: list[np.ndarray], counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def dealt(bits: int, columns: list[np.ndarray], counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """A row for each shard that gets some of the n-grams, with their columns and counts as bytes."""
-    shard = shard_of(columns[1], columns[0], n, bits)
+    shard = shard_of(columns, bits)
     order = np.argsort(shard, kind="stable")
     own, first = np.unique(shard[order], return_index=True)
     parts = [np.split(x[order], first[1:]) if len(own) else [] for x in (*columns, *counts)]
@@ -123,11 +127,11 @@ class LanguageModel:
         share = once / (once + 2 * twice)
         return np.array([0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice]).clip([0, 0.01, 0.01, 0.01], [0, 1, 2, 3])
 
-    def _found(self, n: int, context: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _found(self, n: int, context: np.ndarray | None, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """By token the count of its n-gram, its training count (for n = 1) and the sums of its context."""
         count, plain, about = np.zeros(len(token), np.int64), np.zeros(len(token), np.int64), np.zeros((len(token), 4), np.int64)
-        key = ngram_key(context, token)
-        shard = shard_of(context, token, n, self.bits)
+        columns = [token] if context is None else [token, context]
+        key, shard = ngram_key(columns), shard_of(columns, self.bits)
         order = np.lexsort((key, shard))  # neighbouring searches touch neighbouring pages
         own, first = np.unique(shard[order], return_index=True)
         for s, some in zip(own.tolist(), np.split(order, first[1:]) if len(own) else [], strict=True):
@@ -159,7 +163,7 @@ class LanguageModel:
         """(probability, training count) of each token after those before it."""
         chance = np.full(len(token), 1 / (self.sums[1][4] + 1))  # all words that were never seen are one
         known = np.zeros(len(token), np.int64)
-        for n, context in enumerate(contexts_of(token, bounds, self.order), 1):
+        for n, context in enumerate([None, *contexts_of(token, bounds, self.order)], 1):
             count, plain, about = self._found(n, context, token)
             known = plain if n == 1 else known
             discount = self.discounts(n)
@@ -209,7 +213,7 @@ def train(docs: DataFrame, order: int = ORDER, shard_ngrams: int = SHARD_NGRAMS)
             columns = [np.concatenate(x) for x in zip(*held, strict=True)]
             held.clear()
             columns, (n,), _ = summed(columns, [np.ones(len(columns[0]), np.int64)])
-            yield from dealt(order, bits, columns, [n, n])
+            yield from dealt(bits, columns, [n, n])
 
         for block in text_blocks(batches):
             token, bounds = tokens_of(block.column("text"))
@@ -221,10 +225,10 @@ def train(docs: DataFrame, order: int = ORDER, shard_ngrams: int = SHARD_NGRAMS)
 
     def merge(n: int, shard: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
         """Store a shard's n-grams; give its sums and the n-grams of one word less."""
-        kinds = [np.uint64] * (n + 1) + [np.int64] * 2
+        kinds = [np.uint64] * n + [np.int64] * 2
         parts = [np.concatenate([np.frombuffer(part[i], kind) for part in rows["parts"].to_pylist()]) for i, kind in enumerate(kinds)]
-        columns, (times, plain), key = summed(parts[: n + 1], parts[n + 1 :])
-        _store(folder, n, shard, keys=key, counts=times)
+        columns, (times, plain), key = summed(parts[:n], parts[n:])
+        _store(folder, n, shard, keys=key, counts=times.astype(np.min_scalar_type(times.max())))
         if n == 1:
             _store(folder, n, shard, plain=plain)
         else:
@@ -233,7 +237,7 @@ def train(docs: DataFrame, order: int = ORDER, shard_ngrams: int = SHARD_NGRAMS)
             _store(folder, n, shard, contexts=contexts, about=np.stack(seen, axis=1))
             shorter = [columns[0], *columns[2:]]
             shorter, sums, _ = summed(shorter, [np.ones(len(plain), np.int64), plain])
-            yield from dealt(n - 1, bits, shorter, sums)
+            yield from dealt(bits, shorter, sums)
         sums = [*(int((times == i).sum()) for i in (1, 2, 3, 4)), len(times), int(times.sum()), int(plain.sum())]
         yield pa.RecordBatch.from_pydict({"shard": pa.array([-1], pa.int32()), "sums": pa.array([sums], pa.list_(pa.int64())), "parts": pa.nulls(1, pa.list_(pa.binary()))})
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm import decontaminate, language_model, licences, packing, pii, quality, secret_scan, sharding, simhash, substrings, url_filter
+from tripwire.llm.text import prefer_small_batches
 from tripwire.llm.url_filter import Rule
 
 SHARDS = 8
@@ -28,6 +29,7 @@ URL_RULES = [
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -209,12 +209,14 @@ def without_copies(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     its group has one. Different texts that share an id are judged each for itself.
     """
     # Stored, so that the numbers hold.
-    rows = materialize(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    prints = materialize(docs.sparkSession, rows.select("_row", "doc_id", fingerprint("text").alias("fp")), "fingerprints")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number"))
+    rows = materialize(docs.sparkSession, rows, "numbered-documents")
+    prints = rows.select("number", "row.doc_id", fingerprint("row.text").alias("fp"))
+    prints = materialize(docs.sparkSession, prints, "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "number")).alias("first")
     each = materialize(docs.sparkSession, prints.groupBy("fp").agg(first), "fingerprint-groups")
     found = components(near_links(each, max_bits)).withColumnRenamed("node", "fp")
     member = each.join(found, "fp", "left").select("first", F.coalesce("component", "fp").alias("component"))
-    kept = member.groupBy("component").agg(F.min("first").alias("first")).select("first._row")
+    kept = member.groupBy("component").agg(F.min("first").alias("first")).select("first.number")
     # Hashing the numbers spares a sort of the texts.
-    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept.hint("shuffle_hash"), "number", "left_semi").select("row.*")

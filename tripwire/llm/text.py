@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -43,6 +43,11 @@ def blocks(text: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int
             yield start, end - start
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a few MB at a time. Spark's own limit would take many times as much of an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches, so that memory follows neither the batch size nor the length of its texts."""
     for batch in batches:
@@ -77,16 +82,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
-def _powers(base: int, bits: int) -> np.ndarray:
-    out = np.full(1 << bits, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first n powers of base, modulo 2**64."""
-    return _powers(base, max(n - 1, 1).bit_length())[:n]
+    """The first n powers of base, modulo 2**64. One table for each base is kept, the longest so far."""
+    known = _POWERS.get(base)
+    if known is None or len(known) < n:
+        known = np.full(n + n // 16 + 1, base, np.uint64)
+        known[0] = 1
+        _POWERS[base] = np.multiply.accumulate(known, out=known)
+    return known[:n]
 
 
 def first_of_each(keys: np.ndarray) -> np.ndarray:

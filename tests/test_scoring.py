@@ -1,5 +1,10 @@
 """Batch scoring: rule order, state movement, ties, skew handling and the reference SQL."""
 
+import json
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +107,31 @@ def test_result_does_not_depend_on_partitioning(spark, small, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == again
+
+
+def rows_read(folder) -> int:
+    """Rows that scans of files gave, by the session's event log."""
+    read = 0
+    for path in folder.iterdir():
+        for line in path.read_text().splitlines():
+            event = json.loads(line)
+            if event["Event"] == "SparkListenerTaskEnd":
+                read += event["Task Metrics"]["Input Metrics"]["Records Read"]
+    return read
+
+
+def test_table_is_read_twice(small, tmp_path):
+    """Once for the clock and a sample, once for the rows; a session of its own writes the event log."""
+    run = f"""
+from pyspark.sql import SparkSession
+from tripwire.plans import scoring
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.eventLog.enabled", "true").config("spark.eventLog.compress", "false")
+         .config("spark.eventLog.rolling.enabled", "false").config("spark.eventLog.dir", "file://{tmp_path}/log").config("spark.checkpoint.dir", "{tmp_path}/work").getOrCreate())
+print("rows", scoring.read_transactions(spark, "{small}").toArrow().num_rows)
+scoring.score_transactions(spark, "{small}").write.parquet("{tmp_path}/scored")
+spark.stop()
+"""
+    (tmp_path / "log").mkdir()
+    done = subprocess.run([sys.executable, "-c", run], capture_output=True, text=True, check=True, cwd=Path(__file__).parent.parent)
+    rows = int(done.stdout.split("rows ")[1].split()[0])
+    assert rows <= rows_read(tmp_path / "log") - rows <= 2 * rows + 100

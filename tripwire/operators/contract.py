@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripwire.functions.time import instant_ms
 from tripwire.schemas import (
     AMOUNT_MESSAGE,
+    CONTENT_ORDER,
     CORRUPT_MESSAGE,
     DEFAULT_CURRENCY,
     ID_GENERATED,
@@ -157,46 +158,42 @@ def accepted_feed(envelopes: DataFrame, extra_text_fields=()) -> DataFrame:
 # ---------------------------------------------------------------- landed tables
 
 
-def fill_landed_defaults(txns: DataFrame, now_ms: int) -> DataFrame:
-    """Defaults for typed, landed transaction rows.
-
-    A null currency becomes USD and a null time the run clock ``now_ms``. A null
-    id becomes ``gen-<user>-<time>-<n>-<digest>`` and is marked in ``id_generated``.
-    n numbers the user's rows of that time without an id by their content, so
-    that generated ids follow the content in any order; the digest of the
-    content keeps ids of different batches apart. A rerun gives the same ids.
-    """
-    filled = txns.withColumns(
-        {
-            "currency": F.coalesce(F.col("currency"), F.lit(DEFAULT_CURRENCY)),
-            "timestamp_ms": F.coalesce(F.col("timestamp_ms"), F.lit(int(now_ms)).cast("bigint")),
-        }
-    )
+def generated_id(repeat: Column) -> Column:
+    """``gen-<user>-<time>-<n>-<digest>`` for a row without an id; n numbers rows of equal content, and the digest is that of the content."""
     content = F.concat_ws(
-        "|", "merchant_id", "currency", F.floor(F.col("amount") * 100), F.floor(F.col("latitude") * 1e6), F.floor(F.col("longitude") * 1e6)
-    )
-    missing = filled.filter(F.col("transaction_id").isNull()).withColumn("_digest", F.left(F.md5(content), F.lit(12)))
-    present = filled.filter(F.col("transaction_id").isNotNull())
-    # Rows without a user are rejected; numbered by content, they don't meet in one task.
-    w = Window.partitionBy("user_id", "timestamp_ms", F.when(F.col("user_id").isNull(), F.col("_digest"))).orderBy(
-        "amount", "latitude", "longitude", "merchant_id", "currency"
+        "|", "merchant_id", "currency", F.floor(F.col("amount") * 1e6), F.floor(F.col("latitude") * 1e9), F.floor(F.col("longitude") * 1e9)
     )
-    generated = missing.withColumn(
-        "transaction_id",
-        F.concat_ws(
-            "-",
-            F.lit("gen"),
-            F.coalesce(F.col("user_id").cast("string"), F.lit("")),
-            F.col("timestamp_ms").cast("string"),
-            F.lpad(F.row_number().over(w).cast("string"), 10, "0"),
-            F.col("_digest"),
-        ),
-    )
-    return present.select(*TXN_FIELDS, F.lit(False).alias(ID_GENERATED)).unionByName(
-        generated.select(*TXN_FIELDS, F.lit(True).alias(ID_GENERATED))
+    return F.concat_ws(
+        "-",
+        F.lit("gen"),
+        F.coalesce(F.col("user_id").cast("string"), F.lit("")),
+        F.col("timestamp_ms").cast("string"),
+        F.lpad(repeat.cast("string"), 10, "0"),
+        F.left(F.md5(content), F.lit(12)),
     )
 
 
+def _without_ids(txns: DataFrame, now_ms: int) -> DataFrame:
+    """All defaults but the id: a null currency becomes USD and a null time the run clock; ``id_generated`` marks rows that need an id."""
+    filled = {
+        "currency": F.coalesce(F.col("currency"), F.lit(DEFAULT_CURRENCY)),
+        "timestamp_ms": F.coalesce(F.col("timestamp_ms"), F.lit(int(now_ms)).cast("bigint")),
+        ID_GENERATED: F.col("transaction_id").isNull(),
+    }
+    return txns.withColumns(filled).select(*TXN_FIELDS, ID_GENERATED)
+
+
+def fill_landed_defaults(txns: DataFrame, now_ms: int) -> DataFrame:
+    """Defaults for typed, landed transaction rows, marked with ``id_generated`` where that is so.
+
+    Generated ids (see :func:`generated_id`) follow from the content, so that a rerun gives the same ones.
+    """
+    filled = _without_ids(txns, now_ms)
+    repeat = F.row_number().over(Window.partitionBy(*CONTENT_ORDER, "user_id").orderBy("user_id"))
+    missing = filled.filter(ID_GENERATED).withColumn("transaction_id", generated_id(repeat))
+    return filled.filter(~F.col(ID_GENERATED)).unionByName(missing)
+
+
 def landed_violations() -> Column:
     messages = []
     for name in TXN_FIELDS:
@@ -217,6 +214,11 @@ def validate_landed(txns: DataFrame, now_ms: int) -> DataFrame:
     )
 
 
+def accepted_without_ids(txns: DataFrame, now_ms: int) -> DataFrame:
+    """Accepted landed rows with defaults, where missing ids are still null; :func:`tripwire.operators.history.with_previous` fills them."""
+    return _without_ids(txns, now_ms).filter(F.size(landed_violations()) == 0)
+
+
 def valid_transactions(txns: DataFrame, now_ms: int) -> DataFrame:
     """Accepted landed rows with defaults and ``id_generated``: the input of batch scoring."""
     return validate_landed(txns, now_ms).filter("accepted").select(*TXN_FIELDS, ID_GENERATED)

@@ -2,29 +2,41 @@
 
 "Previous" is the same user's preceding row in a fixed order. A plain
 ``Window.partitionBy("user_id")`` would send all rows of one card to one task,
-and a single pooled card can hold a large share of the feed. Rows are therefore
-windowed per (user, chunk): a cold user has one chunk, while a user with more
-than ``hot_rows`` rows is cut into slices of about ``hot_rows`` rows each.
-The first row of a slice takes its previous row from a summary of the slices
-before it (last point and row count). Only crowded users have such a summary,
-so it is small enough to broadcast, and all rows are shuffled once.
-
-A saved state table plugs in before the first chunk of its user, which is how
+and a single pooled card can hold a large share of the feed. History is
+therefore a prefix scan: rows are dealt by user and, where a user has very many,
+by ranges of that order. Each range is scanned for itself, and passes its last
+point and row count on to the ranges after it, where the first row needs the
+point and all rows the count.
+
+A small sample of the rows, chosen by hash, tells where ranges begin. Without
+crowded users a history reads its input twice: for the sample and for the scan.
+With some, the scanned rows are stored, and the last point and count of each
+range are taken from there.
+
+A saved state table plugs in before the first range of its user, which is how
 a run is seeded from the state an earlier run left behind.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwire.operators.contract import generated_id
 from tripwire.schemas import ID_GENERATED, ORDER_COLUMNS, STATE_COLUMNS
+from tripwire.workspace import materialize
 
 DEFAULT_HOT_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 64
 _SAVED = -1  # the place of saved states, before all slices
 
 
+def _by(order) -> list[Column]:
+    """The order's columns; generated ids play no part in it."""
+    landed_id = F.when(~F.col(ID_GENERATED), F.col("transaction_id")).alias("transaction_id")
+    return [landed_id if c == "transaction_id" and ID_GENERATED in order else F.col(c) for c in order]
+
+
 def _order_struct(order):
-    return F.struct(*[F.col(c) for c in order])
+    return F.struct(*_by(order))
 
 
 def _marked(df: DataFrame) -> DataFrame:
@@ -32,41 +44,51 @@ def _marked(df: DataFrame) -> DataFrame:
     return df if ID_GENERATED in df.columns else df.withColumn(ID_GENERATED, F.lit(False))
 
 
-def slice_bounds(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_COLUMNS) -> DataFrame:
-    """(user_id, _bounds) of users with more than ``hot_rows`` rows: where their slices begin, the first left out.
+def sampled(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """About ``SAMPLES_PER_SLICE`` in ``hot_rows`` rows, chosen by their content, to find crowded users by."""
+    return df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(_each_stands_for(hot_rows))) == 0)
+
+
+def _each_stands_for(hot_rows: int) -> int:
+    return max(1, int(hot_rows) // SAMPLES_PER_SLICE)
 
-    Slices follow the full ``order``, so that rows of one time can be in
-    several. Their bounds are taken from a sample of the hot users' rows, chosen
-    by hash, with about ``SAMPLES_PER_SLICE`` distinct rows for each slice. There
-    are at most rows / hot_rows hot users and twice as many bounds, which is
-    why they are broadcast; a join that shuffled by user would leave the slices
-    of a user in one task.
+
+def slice_bounds(sample: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_COLUMNS):
+    """(user_id, _bounds) of users with more than about ``hot_rows`` rows: where their slices begin, the first left out.
+
+    ``sample`` is what :func:`sampled` gave, and should be stored. Slices follow the full ``order``, so
+    that rows of one time can be in several. There are at most rows / hot_rows
+    hot users and twice as many bounds, which is why they are broadcast; a join
+    that shuffled by user would leave the slices of a user in one task. None if no user is crowded.
     """
-    row = _order_struct(order)
-    hot = (
-        df.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > F.lit(int(hot_rows)))
-        .withColumn("_slices", F.ceil(F.col("_n") / F.lit(int(hot_rows))).cast("int"))
-    )
-    chosen = F.pmod(F.xxhash64(*order), F.col("_n")) < SAMPLES_PER_SLICE * F.col("_slices")
-    sample = df.select("user_id", *order).join(F.broadcast(hot), "user_id").filter(chosen)
-    sample = sample.select("user_id", "_slices", row.alias("_row")).distinct()
-    return sample.groupBy("user_id").agg(
-        F.sort_array(F.collect_list("_row")).alias("_sample"), F.first("_slices").alias("_slices")
-    ).select(
+    each = _each_stands_for(hot_rows)
+    least = int(hot_rows) // each
+    if len(sample.take(least + 1)) <= least:
+        return None
+    rows = F.collect_list(_order_struct(order))
+    hot = _marked(sample).groupBy("user_id").agg(rows.alias("_sample")).filter(F.size("_sample") > least)
+    hot = hot.select("user_id", F.round(F.size("_sample") * each / hot_rows).cast("int").alias("_slices"), F.sort_array(F.array_distinct("_sample")).alias("_sample"))
+    bounds = hot.select(
         "user_id",
         F.transform(
-            F.sequence(F.lit(1), F.col("_slices") - 1),
-            lambda i: F.get("_sample", F.floor(i * F.size("_sample") / F.col("_slices")).cast("int")),
+            F.sequence(F.lit(1), F.greatest(F.col("_slices"), F.lit(2)) - 1),
+            lambda i: F.get("_sample", F.floor(i * F.size("_sample") / F.greatest(F.col("_slices"), F.lit(2))).cast("int")),
         ).alias("_bounds"),
     )
+    bounds = materialize(sample.sparkSession, bounds, "crowded-users")
+    return None if bounds.isEmpty() else bounds
+
 
+def _bounds_of(df: DataFrame, hot_rows: int, order):
+    return slice_bounds(materialize(df.sparkSession, sampled(df, hot_rows), "sampled-rows"), hot_rows, order)
 
-def _in_slices(df: DataFrame, bounds: DataFrame, order, how: str) -> DataFrame:
+
+def _in_slices(df: DataFrame, bounds, order) -> DataFrame:
+    if bounds is None:
+        return df.withColumn("_chunk", F.lit(0).cast("bigint"))
     passed = F.size(F.filter("_bounds", lambda b: b <= _order_struct(order))).cast("bigint")
     return (
-        df.join(F.broadcast(bounds), "user_id", how)
+        df.join(F.broadcast(bounds), "user_id", "left")
         .withColumn("_chunk", F.when(F.col("_bounds").isNull(), F.lit(0).cast("bigint")).otherwise(passed))
         .drop("_bounds")
     )
@@ -75,7 +97,7 @@ def _in_slices(df: DataFrame, bounds: DataFrame, order, how: str) -> DataFrame:
 def assign_chunks(df: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, order=ORDER_COLUMNS) -> DataFrame:
     """Add ``_chunk``: 0 for ordinary users, slices of about ``hot_rows`` rows for users with more."""
     df = _marked(df)
-    return _in_slices(df, slice_bounds(df, hot_rows, order), order, "left")
+    return _in_slices(df, _bounds_of(df, hot_rows, order), order)
 
 
 def _point(carry=()) -> Column:
@@ -103,7 +125,7 @@ def _saved_points(seed: DataFrame, like: DataFrame, carry=()) -> DataFrame:
 
 
 def with_previous(
-    df: DataFrame, seed: DataFrame = None, order=ORDER_COLUMNS, hot_rows: int = DEFAULT_HOT_ROWS, carry=()
+    df: DataFrame, seed: DataFrame = None, order=ORDER_COLUMNS, hot_rows: int = DEFAULT_HOT_ROWS, carry=(), sample: DataFrame = None
 ) -> DataFrame:
     """Attach the user's previous row and the running count.
 
@@ -112,55 +134,56 @@ def with_previous(
     count). With ``seed`` (a state table with one row per user), a user's first
     row takes the saved point as previous when all three saved values are
     present. Columns named in ``carry`` are also taken from the previous row, as
-    ``last_<name>``.
+    ``last_<name>``. Missing ids of rows marked ``id_generated`` are filled in.
+    A caller that has looked at the rows before passes its stored ``sample``
+    of them (see :func:`sampled`).
     """
+    needs_ids = ID_GENERATED in df.columns
     df = _marked(df)
-    bounds = slice_bounds(df, hot_rows, order)
-    slices = (
-        _in_slices(df, bounds, order, "inner")
-        .groupBy("user_id", "_chunk")
-        .agg(F.max_by(_point(carry), _order_struct(order)).alias("_last"), F.count(F.lit(1)).alias("_n"))
-    )
-    if seed is not None:
-        saved = _saved_points(seed, df, carry)
+    bounds = _bounds_of(df, hot_rows, order) if sample is None else slice_bounds(sample, hot_rows, order)
+    rows = _in_slices(df, bounds, order)
+    w = Window.partitionBy("user_id", "_chunk").orderBy(*["_id" if c == "transaction_id" else c for c in order])
+    rows = rows.withColumn("_id", F.when(~F.col(ID_GENERATED), F.col("transaction_id"))).withColumns({"_pos": F.row_number().over(w), "_rank": F.rank().over(w)})
+    if needs_ids:
+        rows = rows.withColumn("transaction_id", F.coalesce("transaction_id", generated_id(F.col("_pos") - F.col("_rank") + 1)))
+    rows = rows.withColumn("_previous", F.lag(_point(carry)).over(w)).drop("_id", "_rank")
+
+    before = None
+    if bounds is not None:
+        rows = materialize(df.sparkSession, rows, "scanned-slices")
         crowded = F.broadcast(bounds.select("user_id"))
-        slices = slices.unionByName(saved.join(crowded, "user_id", "left_semi").withColumn("_chunk", F.lit(_SAVED).cast("bigint")))
-    earlier = Window.partitionBy("user_id").orderBy("_chunk")
-    before = slices.select(
-        "user_id",
-        "_chunk",
-        F.lag("_last").over(earlier).alias("_before"),
-        F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_base"),
-    )
-    if seed is None:
-        before = F.broadcast(before)
-    else:
-        # One row per user: joined by the columns that the rows are already partitioned by.
-        others = saved.join(crowded, "user_id", "left_anti")
-        before = before.unionByName(
-            others.select("user_id", F.lit(0).cast("bigint").alias("_chunk"), F.col("_last").alias("_before"), F.col("_n").alias("_base"))
-        )
-
-    w = Window.partitionBy("user_id", "_chunk").orderBy(*order)
-    rows = _in_slices(df, bounds, order, "left").withColumns(
-        {"_pos": F.row_number().over(w), "_previous": F.lag(_point(carry)).over(w)}
-    )
-    previous = F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_previous"))
-    return (
-        rows.join(before, ["user_id", "_chunk"], "left")
-        .withColumn("_previous", previous)
-        .withColumns(
-            {
-                "last_lat": F.col("_previous.lat"),
-                "last_lon": F.col("_previous.lon"),
-                "last_ts_ms": F.col("_previous.ts"),
-                "time_diff_ms": F.col("timestamp_ms") - F.col("_previous.ts"),
-                "recent_txn_count": (F.coalesce("_base", F.lit(0)) + F.col("_pos")).cast("bigint"),
-                **{f"last_{c}": F.col(f"_previous.c_{c}") for c in carry},
-            }
+        slices = rows.join(crowded, "user_id", "left_semi").groupBy("user_id", "_chunk").agg(F.max_by(_point(carry), "_pos").alias("_last"), F.count(F.lit(1)).alias("_n"))
+        if seed is not None:
+            saved = _saved_points(seed, df, carry).join(crowded, "user_id", "left_semi")
+            slices = slices.unionByName(saved.withColumn("_chunk", F.lit(_SAVED).cast("bigint")))
+        earlier = Window.partitionBy("user_id").orderBy("_chunk")
+        before = slices.select(
+            "user_id",
+            "_chunk",
+            F.lag("_last").over(earlier).alias("_before"),
+            F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_base"),
         )
-        .drop("_previous", "_before", "_base")
-    )
+    if seed is not None:
+        # One row per user: joined by the columns that the rows are already partitioned by.
+        others = _saved_points(seed, df, carry)
+        others = others if bounds is None else others.join(crowded, "user_id", "left_anti")
+        others = others.select("user_id", F.lit(0).cast("bigint").alias("_chunk"), F.col("_last").alias("_before"), F.col("_n").alias("_base"))
+        before = others if before is None else before.unionByName(others)
+    if before is None:
+        rows = rows.withColumn("_base", F.lit(0))
+    else:
+        rows = rows.join(before if seed is not None else F.broadcast(before), ["user_id", "_chunk"], "left")
+        rows = rows.withColumn("_previous", F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_previous"))).drop("_before")
+    return rows.withColumns(
+        {
+            "last_lat": F.col("_previous.lat"),
+            "last_lon": F.col("_previous.lon"),
+            "last_ts_ms": F.col("_previous.ts"),
+            "time_diff_ms": F.col("timestamp_ms") - F.col("_previous.ts"),
+            "recent_txn_count": (F.coalesce("_base", F.lit(0)) + F.col("_pos")).cast("bigint"),
+            **{f"last_{c}": F.col(f"_previous.c_{c}") for c in carry},
+        }
+    ).drop("_previous", "_base")
 
 
 def with_prior_max(df: DataFrame, value: str, order, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -169,18 +192,17 @@ def with_prior_max(df: DataFrame, value: str, order, hot_rows: int = DEFAULT_HOT
     Uses the same slices as :func:`with_previous`.
     """
     df = _marked(df)
-    bounds = slice_bounds(df, hot_rows, order)
-    slices = _in_slices(df, bounds, order, "inner").groupBy("user_id", "_chunk").agg(F.max(value).alias("_max"))
+    bounds = _bounds_of(df, hot_rows, order)
+    w = Window.partitionBy("user_id", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = _in_slices(df, bounds, order).withColumn("_prior_max", F.max(value).over(w))
+    if bounds is None:
+        return rows.drop("_chunk")
+    rows = materialize(df.sparkSession, rows, "scanned-slices")
+    slices = rows.join(F.broadcast(bounds.select("user_id")), "user_id", "left_semi").groupBy("user_id", "_chunk").agg(F.max(value).alias("_max"))
     earlier = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = slices.select("user_id", "_chunk", F.max("_max").over(earlier).alias("_carry"))
-    w = Window.partitionBy("user_id", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _in_slices(df, bounds, order, "left")
-        .withColumn("_inside", F.max(value).over(w))
-        .join(F.broadcast(before), ["user_id", "_chunk"], "left")
-        .withColumn("_prior_max", F.greatest("_inside", "_carry"))
-        .drop("_inside", "_carry", "_chunk")
-    )
+    joined = rows.join(F.broadcast(before), ["user_id", "_chunk"], "left")
+    return joined.withColumn("_prior_max", F.greatest("_prior_max", "_carry")).drop("_carry", "_chunk")
 
 
 def restart_counts_after_expiry(df: DataFrame, ttl_ms: int, order=ORDER_COLUMNS) -> DataFrame:

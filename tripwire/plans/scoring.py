@@ -5,12 +5,12 @@ rows are ordered by (timestamp_ms, transaction_id, amount, latitude,
 longitude, merchant_id) and compared with the row before, flagged or not.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.functions.time import epoch_day, event_time as event_time_col, processing_time_ms
 from tripwire.operators import history, rules
-from tripwire.operators.contract import valid_transactions
+from tripwire.operators.contract import accepted_without_ids, valid_transactions
 from tripwire.operators.outputs import alert_records, enrich
 from tripwire.schemas import (
     EARTH_RADIUS_KM,
@@ -20,7 +20,7 @@ from tripwire.schemas import (
     TXN_FIELDS,
 )
 from tripwire.sources.tables import read_transactions
-from tripwire.workspace import run_clock
+from tripwire.workspace import materialize, run_clock
 
 HOT_ROWS = history.DEFAULT_HOT_ROWS
 
@@ -31,8 +31,15 @@ def valid_input(spark: SparkSession, data_dir: str, now_ms=None) -> DataFrame:
     return valid_transactions(raw, run_clock(spark, now_ms, raw))
 
 
-def with_history(spark, data_dir, now_ms=None, hot_rows=HOT_ROWS) -> DataFrame:
-    return history.with_previous(valid_input(spark, data_dir, now_ms), hot_rows=hot_rows)
+def with_history(spark, data_dir, now_ms=None, hot_rows=HOT_ROWS, seed=None, carry=()) -> DataFrame:
+    """Valid rows with their history. The table is read twice: for the run clock and a sample of its rows, and for the rows."""
+    raw = read_transactions(spark, data_dir)
+    seen = Observation()
+    looked_at = history.sampled(raw.observe(seen, F.max("timestamp_ms").alias("latest")), hot_rows)
+    sample = materialize(spark, looked_at, "sampled-rows")
+    now = run_clock(spark, now_ms, latest_ms=seen.get["latest"])
+    rows, sample = (accepted_without_ids(df, now) for df in (raw, sample))
+    return history.with_previous(rows, seed, hot_rows=hot_rows, carry=carry, sample=sample)
 
 
 def scored(spark, data_dir, now_ms=None, hot_rows=HOT_ROWS, **rule_args) -> DataFrame:
@@ -147,8 +154,7 @@ def travel_legs(spark: SparkSession, data_dir: str, now_ms=None, max_speed_kmh=M
 
 def with_history_ids(spark, data_dir, now_ms=None) -> DataFrame:
     """History that also carries the previous row's id, merchant and amount."""
-    valid = valid_input(spark, data_dir, now_ms)
-    return history.with_previous(valid, carry=["transaction_id", "merchant_id", "amount"])
+    return with_history(spark, data_dir, now_ms, carry=["transaction_id", "merchant_id", "amount"])
 
 
 def repeat_swipe_pairs(spark: SparkSession, data_dir: str, now_ms=None, guard_ms: int = 360) -> DataFrame:

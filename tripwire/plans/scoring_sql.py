@@ -8,6 +8,8 @@ swipe time, as it does in the jobs.
 
 # Whether a row came without an id; such rows are last of their time.
 GENERATED_SQL = "transaction_id LIKE 'gen-%'"
+# Order of rows of one time: by the ids that they came with, and generated ones don't count.
+LANDED_ORDER_SQL = f"{GENERATED_SQL}, CASE WHEN NOT {GENERATED_SQL} THEN transaction_id END"
 
 # Valid landed transactions with defaults; ids generated as the job does.
 VALID_TRANSACTIONS_SQL = """
@@ -21,11 +23,10 @@ filled AS (
 ided AS (
   SELECT coalesce(transaction_id,
            'gen-' || coalesce(CAST(user_id AS VARCHAR), '') || '-' || CAST(timestamp_ms AS VARCHAR) || '-' ||
-           lpad(CAST(row_number() OVER (PARTITION BY user_id, timestamp_ms, transaction_id IS NULL
-                 ORDER BY amount NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST,
-                          merchant_id NULLS FIRST, currency NULLS FIRST) AS VARCHAR), 10, '0') || '-' ||
-           left(md5(concat_ws('|', merchant_id, currency, TRY_CAST(floor(amount * 100) AS BIGINT),
-                              TRY_CAST(floor(latitude * 1e6) AS BIGINT), TRY_CAST(floor(longitude * 1e6) AS BIGINT))), 12)
+           lpad(CAST(row_number() OVER (PARTITION BY user_id, timestamp_ms, transaction_id, amount, latitude, longitude,
+                                          merchant_id, currency) AS VARCHAR), 10, '0') || '-' ||
+           left(md5(concat_ws('|', merchant_id, currency, TRY_CAST(floor(amount * 1e6) AS BIGINT),
+                              TRY_CAST(floor(latitude * 1e9) AS BIGINT), TRY_CAST(floor(longitude * 1e9) AS BIGINT))), 12)
          ) AS transaction_id,
          user_id, amount, currency, timestamp_ms, merchant_id, latitude, longitude
   FROM filled
@@ -47,7 +48,7 @@ SELECT *, timestamp_ms - last_ts_ms AS time_diff_ms FROM (
     lag(longitude) OVER w AS last_lon,
     lag(timestamp_ms) OVER w AS last_ts_ms
   FROM v
-  WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency)
+  WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, {LANDED_ORDER_SQL}, amount, latitude, longitude, merchant_id, currency, transaction_id)
 )
 """
 
@@ -88,7 +89,7 @@ RUNNING_TXN_COUNT_SQL = f"""
 WITH v AS ({VALID_TRANSACTIONS_SQL})
 SELECT transaction_id, user_id, timestamp_ms,
        row_number() OVER (PARTITION BY user_id
-                          ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency) AS recent_txn_count
+                          ORDER BY timestamp_ms, {LANDED_ORDER_SQL}, amount, latitude, longitude, merchant_id, currency, transaction_id) AS recent_txn_count
 FROM v
 """
 
@@ -143,7 +144,7 @@ SELECT *, timestamp_ms - last_ts_ms AS time_diff_ms FROM (
     lag(latitude) OVER w AS last_lat, lag(longitude) OVER w AS last_lon, lag(timestamp_ms) OVER w AS last_ts_ms,
     lag(transaction_id) OVER w AS last_id, lag(merchant_id) OVER w AS last_merchant, lag(amount) OVER w AS last_amount
   FROM v
-  WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency)
+  WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, {LANDED_ORDER_SQL}, amount, latitude, longitude, merchant_id, currency, transaction_id)
 )
 """
 
@@ -236,9 +237,9 @@ WITH p AS ({PREVIOUS_TRANSACTION_SQL}),
 n AS (SELECT *, row_number() OVER w AS pos,
              time_diff_ms IS NOT NULL AND time_diff_ms > 21600000 AS expired
       FROM p
-      WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency)),
+      WINDOW w AS (PARTITION BY user_id ORDER BY timestamp_ms, {LANDED_ORDER_SQL}, amount, latitude, longitude, merchant_id, currency, transaction_id)),
 m AS (SELECT *, max(CASE WHEN expired OR last_ts_ms IS NULL THEN pos END) OVER (
-               PARTITION BY user_id ORDER BY timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency
+               PARTITION BY user_id ORDER BY timestamp_ms, {LANDED_ORDER_SQL}, amount, latitude, longitude, merchant_id, currency, transaction_id
                ROWS UNBOUNDED PRECEDING) AS restart_pos
       FROM n),
 e AS (SELECT transaction_id, user_id, amount, currency, timestamp_ms, merchant_id, latitude, longitude,

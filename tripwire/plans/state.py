@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.time import MS_PER_DAY, epoch_day
 from tripwire.operators import history, rules
-from tripwire.plans.scoring import HOT_ROWS, valid_input
+from tripwire.plans.scoring import HOT_ROWS, valid_input, with_history
 from tripwire.schemas import SCORED_COLUMNS, STATE_COLUMNS, STATE_TTL_MS, USER_STATE
 from tripwire.sinks.lake import write_partitioned, write_table
 from tripwire.sources.tables import read_transactions, read_user_state
@@ -71,7 +71,7 @@ def incremental_score_with_state(
     """
     seed = read_user_state(spark, data_dir)
     valid = valid_input(spark, data_dir, now_ms)
-    scored = rules.score(history.with_previous(valid, seed, hot_rows=hot_rows))
+    scored = rules.score(with_history(spark, data_dir, now_ms, hot_rows, seed))
     new_state = history.advance_state(seed, history.state_snapshot(valid))
     write_table(new_state.select(*STATE_COLUMNS), state_out or new_run_dir(spark, "user_state"))
     return scored.select(*SCORED_COLUMNS, "recent_txn_count")
@@ -93,7 +93,7 @@ def daily_state_rollforward(
     out = out_dir or new_run_dir(spark, "rollforward")
     seed = read_user_state(spark, data_dir)
     valid = valid_input(spark, data_dir, now_ms)
-    scored = rules.score(history.with_previous(valid, seed, hot_rows=hot_rows))
+    scored = rules.score(with_history(spark, data_dir, now_ms, hot_rows, seed))
     write_partitioned(
         history.states_by_day(valid, seed, epoch_day("timestamp_ms")), os.path.join(out, "state_by_day"), ("day",)
     )

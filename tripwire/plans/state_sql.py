@@ -1,11 +1,11 @@
 """Reference SQL (DuckDB dialect) for the state tables."""
 
-from tripwire.plans.scoring_sql import GENERATED_SQL, SCORE_TRANSACTIONS_SQL, SPEED_EXPR, VALID_TRANSACTIONS_SQL
+from tripwire.plans.scoring_sql import GENERATED_SQL, LANDED_ORDER_SQL, SCORE_TRANSACTIONS_SQL, SPEED_EXPR, VALID_TRANSACTIONS_SQL
 
 # Each user's last point in scoring order and the row count.
 USER_STATE_SNAPSHOT_SQL = f"""
 WITH v AS ({VALID_TRANSACTIONS_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp_ms DESC, {GENERATED_SQL} DESC, transaction_id DESC,
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp_ms DESC, {GENERATED_SQL} DESC, CASE WHEN NOT {GENERATED_SQL} THEN transaction_id END DESC,
                  amount DESC, latitude DESC, longitude DESC, merchant_id DESC, currency DESC) AS rn,
              count(*) OVER (PARTITION BY user_id) AS n
       FROM v)
@@ -22,7 +22,7 @@ WHERE last_ts_ms IS NOT NULL AND (SELECT max(last_ts_ms) FROM user_state) - last
 # Each user's state just before the run clock (the latest landed swipe time).
 USER_STATE_AS_OF_SQL = f"""
 WITH v AS (SELECT * FROM ({VALID_TRANSACTIONS_SQL}) WHERE timestamp_ms < (SELECT max(timestamp_ms) FROM card_txns)),
-r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp_ms DESC, {GENERATED_SQL} DESC, transaction_id DESC,
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp_ms DESC, {GENERATED_SQL} DESC, CASE WHEN NOT {GENERATED_SQL} THEN transaction_id END DESC,
                  amount DESC, latitude DESC, longitude DESC, merchant_id DESC, currency DESC) AS rn,
              count(*) OVER (PARTITION BY user_id) AS n
       FROM v)
@@ -54,7 +54,7 @@ p AS (
   SELECT *, lag(latitude) OVER w AS last_lat, lag(longitude) OVER w AS last_lon, lag(timestamp_ms) OVER w AS last_ts_ms,
          sum(seed_count) OVER (PARTITION BY user_id) + sum(is_row) OVER (w ROWS UNBOUNDED PRECEDING) AS recent_txn_count
   FROM seeded
-  WINDOW w AS (PARTITION BY user_id ORDER BY is_row, timestamp_ms, {GENERATED_SQL}, transaction_id, amount, latitude, longitude, merchant_id, currency)),
+  WINDOW w AS (PARTITION BY user_id ORDER BY is_row, timestamp_ms, {LANDED_ORDER_SQL}, amount, latitude, longitude, merchant_id, currency, transaction_id)),
 q AS (SELECT *, timestamp_ms - last_ts_ms AS time_diff_ms FROM p WHERE is_row = 1),
 s AS (SELECT *, {SPEED_EXPR} AS speed_kmh FROM q),
 r AS (SELECT *, {_REASON} AS fraud_reason FROM s)

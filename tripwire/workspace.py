@@ -37,19 +37,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "tripwire", name, f"{stamp}-{uuid.uuid4().hex[:10]}")
 
 
-def run_clock(spark: SparkSession, now_ms=None, txns: DataFrame = None) -> int:
+def run_clock(spark: SparkSession, now_ms=None, txns: DataFrame = None, latest_ms=None) -> int:
     """The run's clock in epoch milliseconds.
 
     An explicit ``now_ms`` wins, then the session setting ``tripwire.now_ms``.
     Otherwise, for a batch over landed transactions, the latest swipe time in
-    the input: reruns over the same input then give the same output. Without
-    input, the wall clock.
+    the input (``latest_ms``, if the caller knows it): reruns over the same
+    input then give the same output. Without input, the wall clock.
     """
     if now_ms is not None:
         return int(now_ms)
     conf = spark.conf.get(NOW_CONF, None)
     if conf:
         return int(conf)
+    if latest_ms is not None:
+        return int(latest_ms)
     if txns is not None:
         latest = txns.agg(F.max("timestamp_ms")).first()[0]
         if latest is not None:

@@ -14,7 +14,7 @@ from tripwire.operators import history, publish
 from tripwire.schemas import ORDER_COLUMNS, USER_STATE
 from tripwire.sources import envelope_stream as source
 from tripwire.sources.payloads import decode_envelopes, parsed_payload, payload_problem
-from tripwire.streaming import dedupe, job, scorer
+from tripwire.streaming import dedupe, job, scorer, velocity
 
 START = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
 
@@ -52,6 +52,33 @@ def test_dedupe_keeps_all_ids_after_a_swipe_dated_ahead(spark, tmp_path):
     assert sorted(r["offset"] for r in found.collect()) == list(range(40))
 
 
+@pytest.mark.parametrize("cap", [1, 50_000])
+def test_messages_days_apart(spark, tmp_path, cap):
+    """Whatever the micro-batches, a state is forgotten after the same silence, and a copy is dropped however late it comes."""
+    hours = [0, 1, 80, 81, 200, 201]
+    rows = [envelope(0, n, START + dt.timedelta(hours=h), timestamp_ms=int((START + dt.timedelta(seconds=n)).timestamp() * 1000)) for n, h in enumerate(hours)]
+    rows[3] = envelope(0, 3, START + dt.timedelta(hours=81), transaction_id="t0-0", timestamp_ms=int(START.timestamp() * 1000))
+    folder = table_of(spark, tmp_path, [*rows, *(envelope(1, n, START + dt.timedelta(hours=40 * n)) for n in range(8))])
+    scored = scorer.stream_state_expiry(spark, folder, max_rows_per_trigger=cap).where("partition = 0")
+    assert [r[0] for r in scored.orderBy("offset").select("recent_txn_count").collect()] == [1, 2, 1, 2, 1, 2]
+
+
+@pytest.mark.parametrize("cap", [1, 50_000])
+def test_copy_after_days_is_dropped(spark, tmp_path, cap):
+    rows = [envelope(0, n, START + dt.timedelta(hours=40 * n)) for n in range(6)]
+    again = envelope(0, 6, START + dt.timedelta(hours=201), transaction_id="t0-0", timestamp_ms=int(START.timestamp() * 1000))
+    found = dedupe.stream_dedupe(spark, table_of(spark, tmp_path, [*rows, again]), max_rows_per_trigger=cap)
+    assert sorted(r["offset"] for r in found.collect()) == list(range(6))
+
+
+def test_windows_after_a_swipe_dated_ahead(spark, tmp_path):
+    rows = [envelope(0, n, START + dt.timedelta(minutes=n)) for n in range(6)]
+    rows[2] = envelope(0, 2, START + dt.timedelta(minutes=2), timestamp_ms=int((START + dt.timedelta(days=10)).timestamp() * 1000))
+    counts = velocity.velocity_tumbling(spark, table_of(spark, tmp_path, rows), max_rows_per_trigger=50_000)
+    assert counts.count() == 6
+    assert velocity.velocity_tumbling(spark, str(tmp_path), max_rows_per_trigger=1).count() >= 3
+
+
 def test_time_beyond_timestamps_reaches_the_lake(spark, tmp_path):
     rows = [envelope(0, n, START + dt.timedelta(seconds=n)) for n in range(6)]
     rows[2] = envelope(0, 2, START + dt.timedelta(seconds=2), timestamp_ms=9 * 10**18)
@@ -97,7 +124,7 @@ def test_crowded_card_is_cut_evenly_and_spread(spark):
 def test_payloads_are_one_json_object(spark):
     kinds = {
         '{"amount":1.5}': None, ' {"amount":1.5}\n': None, "{}": None, '{"user_id":1} xyz': "not json", '{"user_id":1} {"user_id":2}': "not json", '{"user_id":1},{"user_id":2}': "not json",
-        '{"user_id":1}]': "not json", "{'user_id':1}": "not json", "{bad": "not json", '{"user_id":': "not json", "1,2": "not json", "1]": "not json",
+        '{"user_id":1}]': "not json", '{"user_id":1},{}] }': "not json", '{"user_id":1},{}],{}] }': "not json", '{"user_id":1}],{}] }': "not json", "1,0] x": "not json", '{"tags":["a]",[1]]}': None, "{'user_id':1}": "not json", "{bad": "not json", '{"user_id":': "not json", "1,2": "not json", "1]": "not json",
         "[1]": "not an object", "[{}]": "not an object", "null": "not an object", '"x"': "not an object", "1": "not an object", "": "empty value",
     }
     rows = spark.createDataFrame([(k.encode(),) for k in kinds], "value binary").withColumn("p", parsed_payload(F.col("value")))

@@ -26,17 +26,32 @@ def parsed_payload(value: Column, extra_fields=()) -> Column:
     """Struct of variant fields parsed from a binary JSON payload; null unless it is one JSON object.
 
     The parser stops at the end of a value and ignores what follows it. Between
-    the start of an array and a last element, there is room for one value only.
+    the start of an array and a last element, there is room for one value only
+    (see :func:`_closes_its_array`).
     """
     elements = F.from_json(_before_last(value, "{}"), T.ArrayType(payload_schema(extra_fields)), {"allowSingleQuotes": "false"})
     is_object = F.rtrim(value.cast("string"), F.lit(" \t\r\n")).endswith("}")
-    return F.when(is_object & (F.size(elements) == 2), F.get(elements, 0))
+    return F.when(is_object & (F.size(elements) == 2) & ~_closes_its_array(value), F.get(elements, 0))
 
 
 def _before_last(value: Column, last: str) -> Column:
     return F.concat(F.lit("["), value.cast("string"), F.lit(f",{last}]"))
 
 
+def _variant(value: Column, path: str) -> Column:
+    return F.call_function("try_variant_get", value, F.lit(path), F.lit("variant"))
+
+
+def _closes_its_array(value: Column) -> Column:
+    """Whether a text ends an array that it is put into, by a bracket of its own after a value and a comma.
+
+    The array then has two elements, however many it is given. Only texts with such a bracket are parsed for it.
+    """
+    text = value.cast("string")
+    alone = F.call_function("try_parse_json", F.concat(F.lit("[["), text, F.lit("],0]")))
+    return text.contains("]") & (_variant(alone, "$[0][0]").isNull() | _variant(alone, "$[0][1]").isNotNull() | _variant(alone, "$[1]").isNull())
+
+
 def payload_problem(value: Column, parsed: Column) -> Column:
     """Kind of damage of a payload, or null when it is a readable JSON object.
 
@@ -51,7 +66,7 @@ def payload_problem(value: Column, parsed: Column) -> Column:
         .when(~_is_valid_utf8(text), F.lit("not utf-8"))
         .when(
             parsed.isNull(),
-            F.when(_is_json(text), F.lit("not an object")).otherwise(F.lit("not json")),
+            F.when(_is_json(value), F.lit("not an object")).otherwise(F.lit("not json")),
         )
     )
 
@@ -60,11 +75,10 @@ def _is_valid_utf8(text: Column) -> Column:
     return F.call_function("is_valid_utf8", text)
 
 
-def _is_json(text: Column) -> Column:
+def _is_json(value: Column) -> Column:
     """Whether the text is one JSON value and nothing else."""
-    elements = F.call_function("try_parse_json", _before_last(text, "0"))
-    second, third = (F.call_function("try_variant_get", elements, F.lit(f"$[{i}]"), F.lit("variant")) for i in (1, 2))
-    return second.isNotNull() & third.isNull()
+    elements = F.call_function("try_parse_json", _before_last(value, "0"))
+    return _variant(elements, "$[1]").isNotNull() & _variant(elements, "$[2]").isNull() & ~_closes_its_array(value)
 
 
 def field_kind(v: Column) -> Column:

@@ -47,7 +47,7 @@ USER_STREAM_STATE = T.StructType(
         T.StructField("last_ts_ms", T.LongType()),
         T.StructField("recent_txn_count", T.LongType()),
         T.StructField("max_ts_ms", T.LongType()),
-        T.StructField("last_arrival_ms", T.LongType()),
+        T.StructField("last_arrival_us", T.LongType()),
     ]
 )
 

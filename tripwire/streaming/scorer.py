@@ -1,5 +1,6 @@
 """The stateful streaming scorer and the queries built on it."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,8 @@ from tripwire.streaming.state_store import prefer_rocksdb_state
 from tripwire.streaming.user_history import SAVED_STATE, make_state_function
 from tripwire.workspace import new_run_dir
 
-# How long after a user's last arrival an expired state row may be dropped.
-# Past the ttl plus this allowance for late delivery, no further row of the
-# user can still be within the ttl of the state.
+# A state expires once nothing has arrived for the ttl plus this allowance for
+# late delivery, whatever the times of the swipes. Its row can then be removed.
 LATENESS_ALLOWANCE_MS = 48 * 3_600_000
 # Partitions of a backlog are read at different paces; a row this far behind the newest is still scored.
 ARRIVAL_WATERMARK = "48 hours"
@@ -63,7 +63,7 @@ def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None, saved_s
     Without a ttl there is no timer: the state holds one small row per card
     holder. With a ttl, a watermark on the broker time drives event-time
     timers that remove idle users' rows. Spark drops rows behind the watermark;
-    :func:`run_to_completion` fails if that happened. ``saved_states`` (see
+    :func:`drain` fails if that happened. ``saved_states`` (see
     :func:`saved_state_stream`) gives users the history of an earlier run.
     """
     accepted = accepted.select(*STATE_INPUT_COLUMNS, "broker_time")
@@ -88,13 +88,28 @@ def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None, saved_s
 
 
 def run_to_completion(query) -> None:
-    """Wait for an availableNow query to drain, however long it takes; raise if it failed or dropped late rows."""
+    """Wait for an availableNow query to drain, however long it takes; raise if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    dropped = sum(int(op.numRowsDroppedByWatermark) for p in query.recentProgress for op in p.stateOperators)
+
+
+def drain(spark: SparkSession, writer, path: str = None, late_rows: str = "fail"):
+    """Start a writer and wait until it has read everything there is; returns its (batch_id, input_rows, state_rows_removed).
+
+    Rows that any of its micro-batches dropped behind the watermark are a
+    failure, or with ``late_rows="log"`` a warning.
+    """
+    with tracked_batches(spark) as progress:
+        query = writer.trigger(availableNow=True).start(path)
+        run_to_completion(query)
+        batches, dropped = progress.batches(query.id), progress.dropped_rows(query.id)
     if dropped:
-        raise RuntimeError(f"streaming query {query.name} dropped {dropped} rows behind its watermark")
+        message = f"streaming query {query.name or query.id} dropped {dropped} rows behind its watermark"
+        if late_rows == "fail":
+            raise RuntimeError(message)
+        logging.getLogger(__name__).warning(message)
+    return batches
 
 
 def _landed(spark: SparkSession, data_dir: str, run: str, max_rows_per_trigger: int) -> str:
@@ -117,17 +132,13 @@ def _drain_scored(
     landing = _landed(spark, data_dir, run, max_rows_per_trigger)
     scored = score_stream(accepted_stream(envelope_stream(spark, landing, max_rows_per_trigger)), policy, ttl_ms)
     out = os.path.join(run, "scored")
-    with tracked_batches(spark) as progress:
-        query = (
-            scored.select(*STREAM_SCORED_COLUMNS, *extra_columns)
-            .writeStream.format("parquet")
-            .option("checkpointLocation", os.path.join(run, "checkpoint"))
-            .trigger(availableNow=True)
-            .queryName(f"{name}-{os.path.basename(run)}")
-            .start(out)
-        )
-        run_to_completion(query)
-        batches = progress.batches(query.id)
+    writer = (
+        scored.select(*STREAM_SCORED_COLUMNS, *extra_columns)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(run, "checkpoint"))
+        .queryName(f"{name}-{os.path.basename(run)}")
+    )
+    batches = drain(spark, writer, out)
     return spark.read.parquet(out), batches
 
 

@@ -5,6 +5,7 @@ All rows are made up for the test.
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tripwire.schemas import ORDER_COLUMNS, USER_STATE
 from tripwire.sources import envelope_stream as source
 from tripwire.sources.payloads import decode_envelopes, parsed_payload, payload_problem
 from tripwire.streaming import dedupe, job, scorer, velocity
+from tripwire.workspace import work_root
 
 START = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
 
@@ -33,14 +35,13 @@ def table_of(spark, folder, rows):
 
 
 def test_ttl_keeps_a_partition_that_is_hours_behind(spark, tmp_path):
-    """Micro-batches deliver the slow partition after the fast one."""
-    for i, late_hours in enumerate((2, 0)):
+    """Micro-batches deliver the slow partition after the fast one, which is five days ahead."""
+    for i, late_hours in enumerate((120, 0)):
         rows = [envelope(i, n, START + dt.timedelta(hours=late_hours, seconds=n)) for n in range(20)]
         spark.createDataFrame(rows, source.ENVELOPE).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
     stream = spark.readStream.schema(source.ENVELOPE).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "landing"))
-    scored = scorer.score_stream(scorer.accepted_stream(stream), ttl_ms=6 * 3_600_000)
-    query = scored.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start(str(tmp_path / "out"))
-    scorer.run_to_completion(query)
+    scored = scorer.score_stream(scorer.accepted_by_partition(stream, [0, 1]), ttl_ms=6 * 3_600_000)
+    scorer.drain(spark, scored.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c")), str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 40
 
 
@@ -63,6 +64,16 @@ def test_messages_days_apart(spark, tmp_path, cap):
     assert [r[0] for r in scored.orderBy("offset").select("recent_txn_count").collect()] == [1, 2, 1, 2, 1, 2]
 
 
+def test_idle_state_is_removed_and_reported(spark, tmp_path):
+    """One card pays once and never again, while another goes on."""
+    rows = [envelope(0, n, START + dt.timedelta(hours=30 * n), user_id=1 if n else 2) for n in range(10)]
+    before = set(Path(work_root(spark)).glob("tripwire/stream_state_expiry/*"))
+    scorer.stream_state_expiry(spark, table_of(spark, tmp_path, rows), max_rows_per_trigger=2)
+    (run,) = set(Path(work_root(spark)).glob("tripwire/stream_state_expiry/*")) - before
+    removed = spark.read.parquet(str(run / "state_removed")).orderBy("batch_id").collect()
+    assert [r["batch_id"] for r in removed] == list(range(len(removed))) and sum(r["state_rows_removed"] for r in removed) == 1
+
+
 @pytest.mark.parametrize("cap", [1, 50_000])
 def test_copy_after_days_is_dropped(spark, tmp_path, cap):
     rows = [envelope(0, n, START + dt.timedelta(hours=40 * n)) for n in range(6)]

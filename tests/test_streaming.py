@@ -125,13 +125,6 @@ def test_rate_limit_reports_every_batch(spark, small):
     assert rows["input_rows"].max() <= 50
 
 
-def test_state_expiry_reports_removed_rows(spark, small):
-    scorer.stream_state_expiry(spark, small, state_ttl_ms=60_000, max_rows_per_trigger=400)
-    removed = spark.read.parquet(_latest_run(spark, "stream_state_expiry") + "/state_removed").toPandas()
-    assert sorted(removed["batch_id"]) == list(range(len(removed)))
-    assert removed["state_rows_removed"].sum() > 0
-
-
 def test_read_event_stream_is_the_table(spark, small):
     from tripwire.sources.tables import read_envelopes
 

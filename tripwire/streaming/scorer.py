@@ -2,6 +2,7 @@
 
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from tripwire.workspace import new_run_dir
 # A state expires once nothing has arrived for the ttl plus this allowance for
 # late delivery, whatever the times of the swipes. Its row can then be removed.
 LATENESS_ALLOWANCE_MS = 48 * 3_600_000
-# Partitions of a backlog are read at different paces; a row this far behind the newest is still scored.
-ARRIVAL_WATERMARK = "48 hours"
+# How far the broker's clock may go back within a partition.
+CLOCK_STEP = "10 minutes"
 
 
 def accepted_stream(envelopes: DataFrame) -> DataFrame:
@@ -36,6 +37,20 @@ def accepted_stream(envelopes: DataFrame) -> DataFrame:
     return contract.accepted_feed(envelopes).withColumn("arrival_us", F.unix_micros(F.col("broker_time")))
 
 
+def accepted_by_partition(envelopes: DataFrame, partitions: list[int]) -> DataFrame:
+    """:func:`accepted_stream` with a watermark that follows the slowest of the topic's partitions.
+
+    Each partition is a stream with a watermark of its own, and Spark takes the
+    least of them. One that is read days behind the others so loses no row, and
+    while one has delivered nothing, no state is removed.
+    """
+    spark = envelopes.sparkSession
+    if spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
+        raise ValueError("the slowest partition sets the time only under the watermark policy 'min'")
+    streams = (accepted_stream(envelopes.filter(F.col("partition") == p)).withWatermark("broker_time", CLOCK_STEP) for p in partitions)
+    return reduce(DataFrame.unionByName, streams)
+
+
 def saved_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A stored state table as the first rows of a stream, one for each user with a complete last point.
 
@@ -61,7 +76,7 @@ def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None, saved_s
     """Attach per-user history from the state store, then apply the Column rules.
 
     Without a ttl there is no timer: the state holds one small row per card
-    holder. With a ttl, a watermark on the broker time drives event-time
+    holder. With a ttl, ``accepted`` comes from :func:`accepted_by_partition`, and its watermark drives event-time
     timers that remove idle users' rows. Spark drops rows behind the watermark;
     :func:`drain` fails if that happened. ``saved_states`` (see
     :func:`saved_state_stream`) gives users the history of an earlier run.
@@ -71,13 +86,11 @@ def score_stream(accepted: DataFrame, policy: str = "flag", ttl_ms=None, saved_s
         accepted = accepted.unionByName(saved_states)
     prefer_rocksdb_state(accepted.sparkSession)
     timeout = GroupStateTimeout.NoTimeout
-    src = accepted
     retention = None
     if ttl_ms is not None:
         timeout = GroupStateTimeout.EventTimeTimeout
-        src = accepted.withWatermark("broker_time", ARRIVAL_WATERMARK)
         retention = int(ttl_ms) + LATENESS_ALLOWANCE_MS
-    history = src.groupBy("user_id").applyInPandasWithState(
+    history = accepted.groupBy("user_id").applyInPandasWithState(
         make_state_function(policy, ttl_ms, retention),
         outputStructType=HISTORY_OUTPUT,
         stateStructType=USER_STREAM_STATE,
@@ -130,7 +143,13 @@ def _drain_scored(
 ):
     run = run_dir or new_run_dir(spark, name)
     landing = _landed(spark, data_dir, run, max_rows_per_trigger)
-    scored = score_stream(accepted_stream(envelope_stream(spark, landing, max_rows_per_trigger)), policy, ttl_ms)
+    feed = envelope_stream(spark, landing, max_rows_per_trigger)
+    if ttl_ms is None:
+        accepted = accepted_stream(feed)
+    else:
+        partitions = sorted(r[0] for r in spark.read.parquet(landing).select("partition").distinct().collect())
+        accepted = accepted_by_partition(feed, partitions or [0])
+    scored = score_stream(accepted, policy, ttl_ms)
     out = os.path.join(run, "scored")
     writer = (
         scored.select(*STREAM_SCORED_COLUMNS, *extra_columns)

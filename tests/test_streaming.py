@@ -12,13 +12,13 @@ from tripwire.streaming.user_history import attach_history
 
 
 def _frame(rows):
-    cols = ["partition", "offset", "arrival_us", "transaction_id", "user_id", "amount", "currency",
+    cols = ["topic", "partition", "offset", "arrival_us", "transaction_id", "user_id", "amount", "currency",
             "timestamp_ms", "merchant_id", "latitude", "longitude"]
     return pd.DataFrame(rows, columns=cols)
 
 
 def _row(i, ts, lat=1.0, lon=1.0):
-    return (0, i, i * 1000, f"t{i}", 1, 5.0, "USD", ts, "m", lat, lon)
+    return ("t", 0, i, i * 1000, f"t{i}", 1, 5.0, "USD", ts, "m", lat, lon)
 
 
 def test_flag_policy_moves_state_back():

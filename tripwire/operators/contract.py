@@ -118,9 +118,11 @@ def conform_feed(envelopes: DataFrame, extra_text_fields=()) -> DataFrame:
     return decoded.select(*keep, violations.alias("violations"))
 
 
-def validate_feed(envelopes: DataFrame, extra_text_fields=()) -> DataFrame:
-    """Every envelope with its violations, in field order, and ``accepted``."""
-    decoded = fill_feed_defaults(decode_envelopes(envelopes, lenient=True, extra_text_fields=extra_text_fields))
+def validate_feed(envelopes: DataFrame, extra_text_fields=(), carry=()) -> DataFrame:
+    """Every envelope with its violations, in field order, and ``accepted``. Envelope columns in ``carry`` stay."""
+    decoded = fill_feed_defaults(
+        decode_envelopes(envelopes, lenient=True, extra_text_fields=extra_text_fields, keep=carry)
+    )
     messages = []
     for name, msg in _type_violations():
         messages.append(msg)
@@ -129,7 +131,7 @@ def validate_feed(envelopes: DataFrame, extra_text_fields=()) -> DataFrame:
     violations = F.when(
         F.col("is_corrupt"), F.array(F.lit(CORRUPT_MESSAGE))
     ).otherwise(F.array_compact(F.array(*messages)))
-    keep = ["topic", "partition", "offset", "broker_time"] + TXN_FIELDS + list(extra_text_fields)
+    keep = ["topic", "partition", "offset", "broker_time"] + TXN_FIELDS + list(extra_text_fields) + list(carry)
     return (
         decoded.select(*keep, violations.alias("violations"))
         .withColumn("accepted", F.size("violations") == 0)

@@ -15,7 +15,8 @@ from tripwire.operators import history, publish
 from tripwire.schemas import ORDER_COLUMNS, USER_STATE
 from tripwire.sources import envelope_stream as source
 from tripwire.sources.payloads import decode_envelopes, parsed_payload, payload_problem
-from tripwire.streaming import dedupe, job, scorer, velocity
+from tripwire.sources.tables import read_envelopes
+from tripwire.streaming import activity, dedupe, job, scorer, velocity
 from tripwire.workspace import work_root
 
 START = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
@@ -192,3 +193,49 @@ def test_saved_state_of_a_crowded_card(spark):
     columns = ["user_id", "transaction_id", "last_ts_ms", "last_lat", "recent_txn_count"]
     cut, whole = (sorted(map(tuple, history.with_previous(crowded(spark), saved, hot_rows=n).select(*columns).collect()), key=str) for n in (1000, 10**6))
     assert cut == whole and {r[4] for r in cut if r[2] in (-5, -6)} == {101, 8} and max(r[4] for r in cut) == 20_100
+
+
+def test_landed_files_fill_their_triggers(spark, tmp_path):
+    rows = [envelope(n % 3, n, START + dt.timedelta(seconds=n)) for n in range(4_000)]
+    feed = read_envelopes(spark, table_of(spark, tmp_path, rows))
+    files = source.land_envelopes(spark, feed, str(tmp_path / "landing"), 400)
+    assert files <= 1.3 * 4_000 / source.file_rows(spark, 400)
+
+
+def _state_of_1000_cards(spark, tmp_path, make_stream):
+    """State operator figures after one message from each of 1,000 cards."""
+    rows = [envelope(0, n, START + dt.timedelta(milliseconds=n), user_id=n + 1) for n in range(1_000)]
+    source.land_envelopes(spark, read_envelopes(spark, table_of(spark, tmp_path, rows)), str(tmp_path / "landing"))
+    accepted = scorer.accepted_stream(source.envelope_stream(spark, str(tmp_path / "landing")))
+    writer = make_stream(accepted).writeStream.format("noop").option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return next(p for p in query.recentProgress if p.numInputRows).stateOperators[0]
+
+
+def test_cards_share_state_rows(spark, tmp_path):
+    """A call of the state function costs far more than a row does, so there is none for each card."""
+    assert 0 < _state_of_1000_cards(spark, tmp_path, scorer.score_stream).numRowsTotal <= scorer.USER_GROUPS
+
+
+def test_cards_share_state_rows_of_recent_activity(spark, tmp_path):
+    found = _state_of_1000_cards(spark, tmp_path, lambda rows: activity.activity_stream(rows.withWatermark("broker_time", "10 minutes")))
+    assert 0 < found.numRowsTotal <= 2 * activity.CARD_GROUPS
+
+
+def test_spark_remembers_the_ids(spark, tmp_path):
+    """The ids are looked up by Spark's own operator, without a Python call for each."""
+    found = _state_of_1000_cards(spark, tmp_path, dedupe.dedupe_stream)
+    assert (found.operatorName, found.numRowsTotal) == ("dedupeWithinWatermark", 1_000)
+
+
+def test_idle_states_of_one_group_are_counted(spark, tmp_path):
+    """Twice as many cards as groups pay once; one more goes on."""
+    n = 2 * scorer.USER_GROUPS
+    rows = [envelope(0, i, START + dt.timedelta(seconds=i), user_id=i + 2) for i in range(n)]
+    rows += [envelope(0, n + i, START + dt.timedelta(hours=30 * (i + 1)), user_id=1) for i in range(6)]
+    before = set(Path(work_root(spark)).glob("tripwire/stream_state_expiry/*"))
+    scored = scorer.stream_state_expiry(spark, table_of(spark, tmp_path, rows), max_rows_per_trigger=n // 2)
+    (run,) = set(Path(work_root(spark)).glob("tripwire/stream_state_expiry/*")) - before
+    assert scored.count() == n + 6
+    assert spark.read.parquet(str(run / "state_removed")).agg({"state_rows_removed": "sum"}).first()[0] == n

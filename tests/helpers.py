@@ -18,6 +18,19 @@ def txns(spark, rows):
     return spark.createDataFrame(rows, TRANSACTION)
 
 
+def counted(spark, df):
+    """``df``, and an accumulator that counts how many of its rows were computed."""
+    from pyspark.sql import functions as F
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        seen.add(1)
+        return True
+
+    return df.filter(F.udf(count, "boolean").asNondeterministic()(F.lit(1))), seen
+
+
 def norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)

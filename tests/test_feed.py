@@ -3,16 +3,17 @@
 import json
 import math
 import re
+from datetime import datetime
 from decimal import Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import multiset
+from helpers import counted, multiset
 from tripwire.operators.contract import validate_feed
 from tripwire.plans import feed
-from tripwire.schemas import AMOUNT_MESSAGE, FIELD_KINDS, LATITUDE_MESSAGE, LONGITUDE_MESSAGE, REQUIRED_FIELDS, TXN_FIELDS
-from tripwire.sources.payloads import decode_envelopes
+from tripwire.schemas import AMOUNT_MESSAGE, ENVELOPE, FIELD_KINDS, LATITUDE_MESSAGE, LONGITUDE_MESSAGE, REQUIRED_FIELDS, TXN_FIELDS
+from tripwire.sources.payloads import METHOD_LIMIT_CONF, decode_envelopes
 from tripwire.sources.tables import read_envelopes
 
 INT64 = (-(2**63), 2**63 - 1)
@@ -189,3 +190,27 @@ def test_schema_evolution_keeps_every_accepted_row(spark, small):
     assert evolved.count() == accepted.count()
     shared = ["partition", "offset"] + TXN_FIELDS
     assert multiset(evolved.select(*shared).collect()) == multiset(accepted.select(*shared).collect())
+
+
+def _messages(spark):
+    """An older and a newer producer's message, made up for the test."""
+    old = {"user_id": 1, "amount": 5.0, "merchant_id": "m", "latitude": 1.0, "longitude": 2.0}
+    values = [json.dumps(v).encode() for v in (old, old | {"channel": "web"})]
+    return spark.createDataFrame([(b"1", v, "t", 0, i, datetime(2025, 3, 1), 0) for i, v in enumerate(values)], ENVELOPE)
+
+
+def test_schema_evolution_decodes_each_message_once(spark, tmp_path, monkeypatch):
+    messages, seen = counted(spark, _messages(spark))
+    monkeypatch.setattr(feed, "read_envelopes", lambda *_: messages)
+    rows = feed.schema_evolution(spark, "", out_dir=str(tmp_path / "lake")).collect()
+    assert sorted((r.offset, r.channel) for r in rows) == [(0, None), (1, "web")]
+    assert seen.value == 2
+
+
+def test_decoding_is_compiled_unless_the_session_chose_a_limit(spark):
+    for chosen, then in ((None, "8000"), ("20000", "20000")):
+        session = spark.newSession()
+        if chosen:
+            session.conf.set(METHOD_LIMIT_CONF, chosen)
+        decode_envelopes(_messages(session), lenient=True)
+        assert session.conf.get(METHOD_LIMIT_CONF) == then

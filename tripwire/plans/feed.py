@@ -89,7 +89,7 @@ def schema_evolution(spark: SparkSession, data_dir: str, out_dir=None) -> DataFr
     new columns. Reading the lake back with schema merging gives null for the
     new columns in the older files. Returns the lake read back.
     """
-    rows = contract.accepted_feed(read_envelopes(spark, data_dir), NEW_FIELDS)
+    rows = materialize(spark, contract.accepted_feed(read_envelopes(spark, data_dir), NEW_FIELDS), "decoded_feed")
     cols = ["topic", "partition", "offset"] + TXN_FIELDS
     path = out_dir or new_run_dir(spark, "evolving_lake")
     older = F.col("channel").isNull() & F.col("device_id").isNull()

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from helpers import LON, NYC, T0, multiset, txn, txns
+from helpers import LON, NYC, T0, counted, multiset, txn, txns
 from tripwire.plans import review, scoring
 from tripwire.schemas import ENVELOPE, TXN_FIELDS
 
@@ -64,6 +64,15 @@ def test_copies_are_one_transaction(rows_of):
     assert all(r.in_feed and r.in_files for r in again.values())
 
 
+def test_landed_files_are_checked_once(spark, tmp_path, monkeypatch):
+    data = _folder(spark, tmp_path / "data", [HOME], [ABROAD, BAD])
+    once, seen = counted(spark, txns(spark, [ABROAD, BAD]))
+    validate_landed = review.validate_landed
+    monkeypatch.setattr(review, "validate_landed", lambda _, now_ms: validate_landed(once, now_ms))
+    assert review.score_full_card_history(spark, data, out_dir=str(tmp_path / "out")).count() == 2
+    assert seen.value == 4  # rows with and without an id are read apart
+
+
 def test_present_limits_flag_what_scoring_flags(spark, small):
     found = review.threshold_backtest(spark, small).collect()
     assert len(found) == 20

@@ -154,7 +154,7 @@ def score_full_card_history(
     messages = materialize(spark, validate_feed(spread(dedupe_redelivered(spark, data_dir))), "checked_feed")
     write_table(messages.filter(~F.col("accepted")), os.path.join(out, "quarantine", "feed"))
     raw = read_transactions(spark, data_dir)
-    landed = validate_landed(raw.distinct(), run_clock(spark, now_ms, raw))
+    landed = materialize(spark, validate_landed(raw.distinct(), run_clock(spark, now_ms, raw)), "checked_files")
     write_table(
         landed.filter(~F.col("accepted")).select(*TXN_FIELDS, "violations"), os.path.join(out, "quarantine", "files")
     )

@@ -239,3 +239,17 @@ def test_idle_states_of_one_group_are_counted(spark, tmp_path):
     (run,) = set(Path(work_root(spark)).glob("tripwire/stream_state_expiry/*")) - before
     assert scored.count() == n + 6
     assert spark.read.parquet(str(run / "state_removed")).agg({"state_rows_removed": "sum"}).first()[0] == n
+
+
+def test_micro_batches_have_few_shuffle_partitions(spark, tmp_path):
+    """Each partition of a micro-batch costs a task, a commit of its state and its own files, however few rows it has."""
+    rows = [envelope(0, n, START + dt.timedelta(seconds=n)) for n in range(6)]
+    before = set(Path(work_root(spark)).glob("tripwire/stream_fraud_job/*"))
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert job.stream_fraud_job(spark, table_of(spark, tmp_path, rows), max_rows_per_trigger=3).count() == 6
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    (run,) = set(Path(work_root(spark)).glob("tripwire/stream_fraud_job/*")) - before
+    assert len([p for p in (run / "checkpoints/scoring/state/0").iterdir() if p.name.isdigit()]) == 1

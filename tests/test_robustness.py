@@ -253,3 +253,9 @@ def test_micro_batches_have_few_shuffle_partitions(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     (run,) = set(Path(work_root(spark)).glob("tripwire/stream_fraud_job/*")) - before
     assert len([p for p in (run / "checkpoints/scoring/state/0").iterdir() if p.name.isdigit()]) == 1
+
+
+def test_expiring_states_read_each_message_once(spark, tmp_path):
+    rows = [envelope(n % 3, n, START + dt.timedelta(seconds=n)) for n in range(12)]
+    _, batches = scorer._drain_scored(spark, table_of(spark, tmp_path, rows), "expiring", ttl_ms=1_000, max_rows_per_trigger=6)
+    assert sum(input_rows for _, input_rows, _ in batches) == 12

@@ -152,11 +152,9 @@ def _drain_scored(
     run = run_dir or new_run_dir(spark, name)
     landing = _landed(spark, data_dir, run, max_rows_per_trigger)
     feed = envelope_stream(spark, landing, max_rows_per_trigger)
-    if ttl_ms is None:
-        accepted = accepted_stream(feed)
-    else:
-        partitions = sorted(r[0] for r in spark.read.parquet(landing).select("partition").distinct().collect())
-        accepted = accepted_by_partition(feed, partitions or [0])
+    accepted = accepted_stream(feed)
+    if ttl_ms is not None:  # landed files come in order of arrival over all partitions, so one watermark serves them
+        accepted = accepted.withWatermark("broker_time", CLOCK_STEP)
     scored = score_stream(accepted, ttl_ms=ttl_ms, report_removed=ttl_ms is not None)
     out = os.path.join(run, "scored")
 
